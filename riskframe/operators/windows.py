@@ -160,11 +160,12 @@ def rolling_amounts(
 
 def previous_values(
     rows: DataFrame,
-    columns: list[str],
-    prefix: str = "prev_",
+    columns: dict[str, str],
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
 ) -> DataFrame:
-    """Add ``columns`` of the user's preceding row in ``(time, tx_seq)`` order.
+    """Add ``columns`` (source -> new name) of the user's preceding row.
+
+    The order is ``(time, tx_seq)``.
 
     Rows need ``tx_seq``, ``id_user`` and ``timestamp_tr``. The first row of a
     user, and rows without a user or time, get nulls; a value never comes from
@@ -191,8 +192,8 @@ def previous_values(
         *[
             F.when(F.col("_pos") == 1, F.col("_carry").getField(c))
             .otherwise(F.col(f"_lag_{c}"))
-            .alias(f"{prefix}{c}")
-            for c in columns
+            .alias(name)
+            for c, name in columns.items()
         ],
     )
     return rows.join(prev, "tx_seq", "left")
