@@ -162,3 +162,31 @@ def ratio_features() -> dict[str, Column]:
 
 def seconds_between(later_us: Column, earlier_us: Column) -> Column:
     return (later_us - earlier_us) / F.lit(float(MICROS_PER_SECOND))
+
+
+# Relative standard error of the distinct-count sketches: 2% keeps the 10%
+# bound more than four standard errors away, and small counts are near exact
+# because the sketch counts linearly while it is sparse.
+SKETCH_RSD = 0.02
+# Rank accuracy of the approximate median: the rank error is at most 1/10000
+# of a user's values.
+MEDIAN_ACCURACY = 10000
+
+
+def approx_distinct(tx: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+    """HyperLogLog++ estimates of distinct cards and holder names per user.
+
+    Sketches merge map-side, so a user with billions of attempts costs one
+    fixed-size sketch per task.
+    """
+    return keyed(tx).groupBy("id_user").agg(
+        F.approx_count_distinct("card_mask_hash", rsd).alias("approx_cards"),
+        F.approx_count_distinct("card_holder", rsd).alias("approx_holders"),
+    )
+
+
+def approx_median(tx: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """An observed amount near the middle rank of each user's amounts."""
+    return keyed(tx).groupBy("id_user").agg(
+        F.percentile_approx("amount", 0.5, accuracy).alias("amount_median_approx")
+    )

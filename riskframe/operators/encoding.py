@@ -43,10 +43,16 @@ class TargetEncoding:
     @classmethod
     def from_table(cls, table: DataFrame, columns: dict[str, str] | None = None) -> "TargetEncoding":
         """Rebuild an encoding from a stored table (for example one read back)."""
-        table = materialize(table.select(*ENCODER_SCHEMA.fieldNames()))
-        counts = {r["feature"]: r["rows"] for r in table.groupBy("feature").agg(F.count(F.lit(1)).alias("rows")).collect()}
-        prior_rows = table.where(F.col("feature") == schemas.GLOBAL_MEAN).select("mean").collect()
-        prior = float(prior_rows[0]["mean"]) if prior_rows and prior_rows[0]["mean"] is not None else 0.0
+        table = materialize(table.select(*ENCODER_SCHEMA.fieldNames()), "encodings")
+        # One row per feature: its category count, and the prior's mean.
+        summary = table.groupBy("feature").agg(
+            F.count(F.lit(1)).alias("rows"), F.max("mean").alias("mean")
+        ).collect()
+        counts = {r["feature"]: int(r["rows"]) for r in summary}
+        prior = next(
+            (float(r["mean"]) for r in summary if r["feature"] == schemas.GLOBAL_MEAN and r["mean"] is not None),
+            0.0,
+        )
         return cls(table, prior, counts, dict(columns or schemas.ENCODED_COLUMNS))
 
 

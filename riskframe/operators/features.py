@@ -31,7 +31,7 @@ def feature_base(users: DataFrame, tx: DataFrame) -> DataFrame:
         }
     )
     numeric = schemas.USER_TX_FEATURE_COLUMNS
-    return materialize(fill_unknown(base).fillna(0, subset=numeric))
+    return materialize(fill_unknown(base).fillna(0, subset=numeric), "feature-base")
 
 
 def build_feature_table(
@@ -50,7 +50,11 @@ def build_feature_table(
         if label is None:
             raise ValueError("fitting encodings needs a label column")
         encoding = fit_target_encoding(base, label)
+    return encode_features(base, encoding, label), encoding
+
+
+def encode_features(base: DataFrame, encoding: TargetEncoding, label: str | None = "is_fraud") -> DataFrame:
+    """Apply ``encoding`` to a :func:`feature_base` frame and keep the output columns."""
     encoded = apply_target_encoding(base, encoding)
     keys = ["id_user"] + ([label] if label else [])
-    table = encoded.select(*keys, *schemas.FEATURE_COLUMNS).fillna(0, subset=schemas.FEATURE_COLUMNS)
-    return table, encoding
+    return encoded.select(*keys, *schemas.FEATURE_COLUMNS).fillna(0, subset=schemas.FEATURE_COLUMNS)

@@ -77,20 +77,42 @@ def table_report(df: DataFrame) -> DataFrame:
 
 
 def column_report(df: DataFrame) -> DataFrame:
-    """Type, missing percentage (2 decimals, half to even) and distinct count."""
-    names, row = _per_column_agg(df, with_distinct=True)
-    fields = [
-        F.struct(
-            F.lit(n).alias("feature"),
-            F.lit(df.schema[n].dataType.simpleString()).alias("dtype"),
-            F.bround(
-                100.0 * (F.col("_rows") - F.col(f"_nn{i}")) / F.col("_rows"), 2
-            ).alias("missing_pct"),
-            F.col(f"_nu{i}").alias("n_unique"),
-        )
-        for i, n in enumerate(names)
-    ]
-    return _reshape(row, fields)
+    """Type, missing percentage (2 decimals, half to even) and distinct count.
+
+    Columns are unpivoted to ``(feature, value)`` text pairs, so distinct
+    values are counted by one grouping on ``(feature, value)`` instead of one
+    distinct aggregate per column. Float columns are normalised first (NaN is
+    missing, -0.0 equals 0.0) so their text compares like the numbers.
+    """
+    names = df.columns
+
+    def as_text(n: str) -> Column:
+        c = present(df, n)
+        if _is_float(df.schema[n].dataType):
+            c = c + F.lit(0.0)
+        return c.cast("string").alias(n)
+
+    long = df.select(*[as_text(n) for n in names]).unpivot([], names, "feature", "value")
+    missing = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls")
+    )
+    distinct = (
+        long.where(F.col("value").isNotNull())
+        .select("feature", "value")
+        .distinct()
+        .groupBy("feature")
+        .agg(F.count(F.lit(1)).alias("n_unique"))
+    )
+    types = df.sparkSession.createDataFrame(
+        [(n, df.schema[n].dataType.simpleString()) for n in names], "feature string, dtype string"
+    )
+    joined = types.join(missing, "feature", "left").join(distinct, "feature", "left")
+    return joined.select(
+        "feature",
+        "dtype",
+        F.bround(100.0 * F.col("nulls") / F.col("rows"), 2).alias("missing_pct"),
+        F.coalesce(F.col("n_unique"), F.lit(0)).cast("long").alias("n_unique"),
+    )
 
 
 def duplicate_count(df: DataFrame, table_name: str, excluding: list[str] | None = None) -> DataFrame:

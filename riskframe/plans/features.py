@@ -198,4 +198,11 @@ def test_features(spark: SparkSession, folder: str) -> DataFrame:
     return round_doubles(table)
 
 
-FEATURE_ORDER = schemas.FEATURE_COLUMNS
+
+
+def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return agg.approx_distinct(inputs.attempts(spark, folder))
+
+
+def approx_amount_median(spark: SparkSession, folder: str) -> DataFrame:
+    return agg.approx_median(inputs.attempts(spark, folder))

@@ -49,10 +49,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/riskframe-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the reliable checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage: write ``df`` once as Parquet below the checkpoint folder and
+    read it back.
+
+    Unlike ``DataFrame.checkpoint``, which computes an uncached input twice,
+    the table is computed once; it lives in the cluster's shared folder, so a
+    lost executor never forces the work before it to be redone.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, name)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Report rounding: doubles are shown with 6 decimals. A tiny offset moves values

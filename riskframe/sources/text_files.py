@@ -11,7 +11,14 @@ from pyspark.sql import types as T
 # Field texts that the source's CSV convention reads as missing.
 CSV_NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "<NA>", "#N/A"]
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -62,7 +69,7 @@ def write_name_list(spark: SparkSession, names: list[str], path: str) -> None:
 
 def read_name_list(spark: SparkSession, path: str) -> DataFrame:
     """``(position, feature)`` rows of a JSON array written by :func:`write_name_list`."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     names = F.from_json(F.col("value"), T.ArrayType(T.StringType()))
     exploded = whole.select(F.posexplode(names).alias("pos", "feature"))
     return exploded.select((F.col("pos") + 1).cast("int").alias("position"), "feature")
