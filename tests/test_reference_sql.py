@@ -1,0 +1,116 @@
+"""Every job with reference SQL returns what the SQL states, on dirty data.
+
+``odd`` holds nulls, repeated rows and repeated keys; ``sf0.01`` is a larger
+regular sample.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from riskframe.plans import exploration, exploration_sql, features, features_sql
+from riskframe.plans import model, model_sql, outputs, outputs_sql, quality, quality_sql
+from tests.oracle import assert_same, duckdb_result
+
+CASES = [
+    (features.tx_count, features_sql.TX_COUNT),
+    (features.error_counts, features_sql.ERROR_COUNTS),
+    (features.fail_rate, features_sql.FAIL_RATE),
+    (features.error_group_rates, features_sql.ERROR_GROUP_RATES),
+    (features.card_init_rate, features_sql.CARD_INIT_RATE),
+    (features.country_mismatch_rates, features_sql.COUNTRY_MISMATCH_RATES),
+    (features.distinct_counts, features_sql.DISTINCT_COUNTS),
+    (features.amount_stats, features_sql.AMOUNT_STATS),
+    (features.main_card_holder, features_sql.MAIN_CARD_HOLDER),
+    (features.main_card_country, features_sql.MAIN_CARD_COUNTRY),
+    (features.user_tx_features, features_sql.USER_TX_FEATURES),
+    (features.fill_unknown, features_sql.FILL_UNKNOWN),
+    (features.gender_flags, features_sql.GENDER_FLAGS),
+    (features.email_domain_job, features_sql.EMAIL_DOMAIN),
+    (features.email_local_part_job, features_sql.EMAIL_LOCAL_PART),
+    (features.normalize_name, features_sql.NORMALIZE_NAME),
+    (features.name_in_email, features_sql.NAME_IN_EMAIL),
+    (features.registration_calendar, features_sql.REGISTRATION_CALENDAR),
+    (features.user_ratio_features, features_sql.USER_RATIO_FEATURES),
+    (features.time_to_first_tx, features_sql.TIME_TO_FIRST_TX),
+    (features.min_tx_gap, features_sql.MIN_TX_GAP),
+    (features.target_encode_fit, features_sql.TARGET_ENCODE_FIT),
+    (features.target_encode_apply, features_sql.TARGET_ENCODE_APPLY),
+    (features.train_features, features_sql.TRAIN_FEATURES),
+    (features.test_features, features_sql.TEST_FEATURES),
+    (exploration.crosstab, exploration_sql.CROSSTAB),
+    (exploration.geo_mismatch_flags, exploration_sql.GEO_MISMATCH_FLAGS),
+    (exploration.geo_fraud_segments, exploration_sql.GEO_FRAUD_SEGMENTS),
+    (exploration.top_geo_segments, exploration_sql.TOP_GEO_SEGMENTS),
+    (exploration.enrich_transactions, exploration_sql.ENRICH_TRANSACTIONS),
+    (exploration.orphan_transactions, exploration_sql.ORPHAN_TRANSACTIONS),
+    (exploration.parse_timestamp, exploration_sql.PARSE_TIMESTAMP),
+    (exploration.quarantine_bad_times, exploration_sql.QUARANTINE_BAD_TIMES),
+    (exploration.load_users, exploration_sql.LOAD_USERS),
+    (exploration.load_transactions, exploration_sql.LOAD_TRANSACTIONS),
+    (exploration.rolling_mean, exploration_sql.ROLLING_MEAN),
+    (exploration.rolling_count, exploration_sql.ROLLING_COUNT),
+    (exploration.previous_rolling_mean, exploration_sql.PREVIOUS_ROLLING_MEAN),
+    (exploration.rolling_amount_table, exploration_sql.ROLLING_AMOUNT_TABLE),
+    (exploration.sort_by_user_time, exploration_sql.SORT_BY_USER_TIME),
+    (quality.schema_summary, quality_sql.SCHEMA_SUMMARY),
+    (quality.table_report, quality_sql.TABLE_REPORT),
+    (quality.validate_keys, quality_sql.VALIDATE_KEYS),
+    (quality.column_report, quality_sql.COLUMN_REPORT),
+    (quality.top_missing_columns, quality_sql.TOP_MISSING_COLUMNS),
+    (quality.preview_head, quality_sql.PREVIEW_HEAD),
+    (quality.dedup_transactions, quality_sql.DEDUP_TRANSACTIONS),
+    (quality.dedup_users, quality_sql.DEDUP_USERS),
+    (quality.duplicate_count, quality_sql.DUPLICATE_COUNT),
+    (outputs.csv_sink, outputs_sql.CSV_SINK),
+    (outputs.feature_manifest, outputs_sql.FEATURE_MANIFEST),
+    (outputs.encoder_export, outputs_sql.ENCODER_EXPORT),
+    (model.roc_auc, model_sql.ROC_AUC),
+    (model.f1_score, model_sql.F1_SCORE),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_reference_sql_on_dirty_data(spark, odd, job, sql):
+    assert_same(job(spark, odd), odd, sql)
+
+
+SAMPLE_CASES = [
+    (features.train_features, features_sql.TRAIN_FEATURES),
+    (features.test_features, features_sql.TEST_FEATURES),
+    (exploration.rolling_amount_table, exploration_sql.ROLLING_AMOUNT_TABLE),
+    (exploration.geo_fraud_segments, exploration_sql.GEO_FRAUD_SEGMENTS),
+]
+
+
+@pytest.mark.parametrize("job,sql", SAMPLE_CASES, ids=[job.__name__ for job, _ in SAMPLE_CASES])
+def test_job_matches_reference_sql_on_sample(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_profile_inputs(spark, odd):
+    assert_same(quality.profile_inputs(spark, odd, show=False), odd, quality_sql.PROFILE_INPUTS)
+
+
+def test_chi_square_statistic(spark, odd):
+    got = exploration.chi_square(spark, odd)
+    assert_same(got.drop("p_value"), odd, exploration_sql.CHI_SQUARE)
+    for row in got.collect():
+        assert 0.0 <= row["p_value"] <= 1.0
+
+
+def test_sorted_order_is_returned(spark, odd):
+    got = [r.tx_seq for r in exploration.sort_by_user_time(spark, odd).collect()]
+    want = list(duckdb_result(odd, exploration_sql.SORT_BY_USER_TIME)["tx_seq"])
+    assert got == want
+
+
+def test_feature_build_job_reports(spark, sf0001):
+    rows = outputs.feature_build_job(spark, sf0001).collect()
+    by_split = {s: [r for r in rows if r["split"] == s] for s in ("train", "test")}
+    assert len(by_split["train"]) == 35 and len(by_split["test"]) == 34
+    assert all(r["missing_pct"] == 0.0 for r in rows)
+    train_table = features.train_features(spark, sf0001)
+    distinct = {c: train_table.select(c).distinct().count() for c in ["id_user", "tx_count", "domain_te"]}
+    got = {r["feature"]: r["n_unique"] for r in by_split["train"]}
+    assert {c: got[c] for c in distinct} == distinct
