@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from riskframe import schemas
 from riskframe.functions import email_local_part, gender_flag, holder_in_local_part
 from riskframe.operators.encoding import TargetEncoding, apply_target_encoding, fit_target_encoding
-from riskframe.operators.users import attempt_profile, fill_unknown
-from riskframe.session import materialize
+from riskframe.operators.users import attempt_profile, fill_unknown, main_values
 
 
 def feature_base(users: DataFrame, tx: DataFrame) -> DataFrame:
     """One row per user row (repeats kept) with every input of the features.
 
-    ``users`` and ``tx`` are loaded tables of one split. The result is written
-    to the checkpoint folder because fitting and applying the encodings both
-    read it.
+    ``users`` and ``tx`` are loaded tables of one split.
     """
     profile = attempt_profile(users, tx)
     base = users.join(profile, "id_user", "left")
@@ -31,7 +28,25 @@ def feature_base(users: DataFrame, tx: DataFrame) -> DataFrame:
         }
     )
     numeric = schemas.USER_TX_FEATURE_COLUMNS
-    return materialize(fill_unknown(base).fillna(0, subset=numeric), "feature-base")
+    return fill_unknown(base).fillna(0, subset=numeric)
+
+
+def encoding_frame(users: DataFrame, tx: DataFrame, label: str | None = "is_fraud") -> DataFrame:
+    """What the target encodings are fitted on: one row per user row with the
+    label and the four encoded categories.
+
+    Only the card-country mode needs the attempts, so fitting never has to
+    build the full feature table.
+    """
+    modes = main_values(tx).select("id_user", "card_country_mode")
+    keys = ["id_user"] + ([label] if label else [])
+    frame = users.select(*keys, "reg_country", "traffic_type", "domain", "gender")
+    return fill_unknown(frame.join(modes, "id_user", "left"))
+
+
+def fit_encoding(users: DataFrame, tx: DataFrame, label: str = "is_fraud") -> TargetEncoding:
+    """Fit the target encodings on a labelled split."""
+    return fit_target_encoding(encoding_frame(users, tx, label), label)
 
 
 def build_feature_table(
@@ -43,14 +58,14 @@ def build_feature_table(
     """Id, optional label and the 33 features, plus the encoding used.
 
     Without ``encoding`` the encodings are fitted on these users (labelled
-    data). With one, as for a test split, they are only applied.
+    data). With one, as for a test split, they are only applied. The table
+    itself is one lazy plan over the inputs.
     """
-    base = feature_base(users, tx)
     if encoding is None:
         if label is None:
             raise ValueError("fitting encodings needs a label column")
-        encoding = fit_target_encoding(base, label)
-    return encode_features(base, encoding, label), encoding
+        encoding = fit_encoding(users, tx, label)
+    return encode_features(feature_base(users, tx), encoding, label), encoding
 
 
 def encode_features(base: DataFrame, encoding: TargetEncoding, label: str | None = "is_fraud") -> DataFrame:

@@ -9,8 +9,8 @@ from riskframe import schemas
 from riskframe.functions import email_domain, email_local_part, normalize_name as clean_name
 from riskframe.operators import aggregates as agg
 from riskframe.operators import users as uf
-from riskframe.operators.encoding import apply_target_encoding, fit_target_encoding
-from riskframe.operators.features import build_feature_table, feature_base
+from riskframe.operators.encoding import apply_target_encoding
+from riskframe.operators.features import build_feature_table, encoding_frame, fit_encoding
 from riskframe.operators.windows import min_gap
 from riskframe.plans import inputs
 from riskframe.session import round_doubles
@@ -159,8 +159,7 @@ def registration_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encoding(spark: SparkSession, folder: str):
-    base = feature_base(inputs.users(spark, folder), inputs.attempts(spark, folder))
-    return fit_target_encoding(base)
+    return fit_encoding(inputs.users(spark, folder), inputs.attempts(spark, folder))
 
 
 def target_encode_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,8 +177,8 @@ def target_encode_apply(spark: SparkSession, folder: str) -> DataFrame:
         "traffic_type",
         "domain",
     )
-    base = feature_base(test_users, inputs.attempts(spark, folder, "test"))
-    out = apply_target_encoding(base, encoding)
+    frame = encoding_frame(test_users, inputs.attempts(spark, folder, "test"), label=None)
+    out = apply_target_encoding(frame, encoding)
     return round_doubles(out.select("id_user", *encoding.columns))
 
 
@@ -191,7 +190,7 @@ def train_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def test_features(spark: SparkSession, folder: str) -> DataFrame:
     """The unlabelled test feature table, encoded with the training fit."""
-    _, encoding = build_feature_table(inputs.users(spark, folder), inputs.attempts(spark, folder))
+    encoding = _encoding(spark, folder)
     table, _ = build_feature_table(
         inputs.users(spark, folder, "test"), inputs.attempts(spark, folder, "test"), encoding, label=None
     )

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from riskframe import schemas
 from riskframe.operators.encoding import ENCODER_SCHEMA, TargetEncoding, apply_target_encoding
-from riskframe.operators.features import build_feature_table, feature_base
+from riskframe.operators.features import build_feature_table, encoding_frame, fit_encoding
 from riskframe.operators.quality import column_report
 from riskframe.plans import inputs
 from riskframe.session import round_doubles, run_folder
@@ -102,7 +102,7 @@ def feature_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoder_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the fitted encodings as JSON and returns them as read back."""
-    _, encoding = build_feature_table(inputs.users(spark, folder), inputs.attempts(spark, folder))
+    encoding = fit_encoding(inputs.users(spark, folder), inputs.attempts(spark, folder))
     path = f"{run_folder(spark, 'encodings')}/target_encoding_maps"
     write_json_lines(encoding.table, path)
     return round_doubles(read_json_lines(spark, path, ENCODER_SCHEMA))
@@ -115,5 +115,5 @@ def apply_stored_encoding(spark: SparkSession, folder: str, path: str) -> DataFr
         inputs.users(spark, folder, "test"),
         "timestamp_reg", "email", "gender", "reg_country", "traffic_type", "domain",
     )
-    base = feature_base(test_users, inputs.attempts(spark, folder, "test"))
-    return apply_target_encoding(base, encoding).select("id_user", *encoding.columns)
+    frame = encoding_frame(test_users, inputs.attempts(spark, folder, "test"), label=None)
+    return apply_target_encoding(frame, encoding).select("id_user", *encoding.columns)
