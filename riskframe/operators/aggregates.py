@@ -118,35 +118,50 @@ def reg_country_matches(counts: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def value_bucket(value: Column) -> Column:
+    """A monotone bucket of a number: 16 buckets per doubling of its size.
+
+    Equal values share a bucket and a larger value never gets a smaller one,
+    so ranks can be counted per bucket and summed across buckets.
+    """
+    return (F.signum(value) * F.floor(F.log2(F.abs(value) + F.lit(1.0)) * 16)).cast("long")
+
+
 def exact_median(tx: DataFrame, value: str = "amount", name: str = "amount_median") -> DataFrame:
     """Exact interpolated median per user from ``(id_user, value)`` counts.
 
-    The window only sees one row per distinct value of a user and spills to
-    disk like any sort, so a very busy user never needs its values in memory.
+    The middle ranks are found from running counts: inside
+    ``(id_user, value bucket)`` partitions by a window, across buckets by the
+    offsets of a small per-bucket summary. A user with very many distinct
+    values is therefore spread over many tasks.
     """
     pairs = (
         keyed(tx)
         .where(F.col(value).isNotNull())
         .groupBy("id_user", value)
         .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("b", value_bucket(F.col(value)))
     )
-    ordered = Window.partitionBy("id_user").orderBy(value)
-    upto = pairs.withColumns(
-        {
-            "hi": F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
-            "total": F.sum("c").over(
-                ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
+    inner = Window.partitionBy("id_user", "b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    running = pairs.withColumn("run", F.sum("c").over(inner))
+    totals = pairs.groupBy("id_user", "b").agg(F.sum("c").alias("tot"))
+    across = Window.partitionBy("id_user").orderBy("b")
+    offsets = totals.select(
+        "id_user",
+        "b",
+        F.coalesce(F.sum("tot").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off"),
+        F.sum("tot").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
     )
-    lo = F.col("hi") - F.col("c")
+    located = running.join(offsets, ["id_user", "b"])
+    hi = F.col("off") + F.col("run")
+    lo = hi - F.col("c")
     k_low = F.floor((F.col("total") - 1) / 2)
     k_high = F.floor(F.col("total") / 2)
 
     def value_at(k: Column) -> Column:
-        return F.min(F.when((lo <= k) & (k < F.col("hi")), F.col(value)))
+        return F.min(F.when((lo <= k) & (k < hi), F.col(value)))
 
-    return upto.groupBy("id_user").agg(((value_at(k_low) + value_at(k_high)) / 2).alias(name))
+    return located.groupBy("id_user").agg(((value_at(k_low) + value_at(k_high)) / 2).alias(name))
 
 
 def ratio_features() -> dict[str, Column]:

@@ -9,24 +9,22 @@ each user's timeline into time buckets and work in two levels:
 * across buckets, a small per-``(id_user, bucket)`` summary whose running
   totals give each bucket its offset.
 
-Rolling sums and counts become differences of prefix sums: the frame
-``(t - W, t]`` of a row is everything up to the row minus everything up to
-``t - W``. A probe event at ``t - W`` reads the second prefix. Sums are exact
-(decimal), so the difference of two large prefixes loses nothing.
+Rolling sums and counts come from running sums: a probe event at ``t - W``
+marks where the frame ``(t - W, t]`` starts inside its bucket, and the buckets
+between the probe and the row contribute their totals. No sum covers more
+than the frame's own buckets, so nothing cancels between large prefixes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskframe.functions import epoch_micros
 from riskframe.functions.timestamps import MICROS_PER_DAY, MICROS_PER_SECOND
 
 ROLLING_DAYS = {"1d": 1, "7d": 7, "30d": 30}
-# Exact sums of amounts; 12 decimals hold any double amount's printed value.
-EXACT_AMOUNT = T.DecimalType(38, 12)
+ROW_KEYS = ["tx_seq", "id_user", "timestamp_tr", "amount"]
 DEFAULT_BUCKET_MICROS = MICROS_PER_DAY
 
 
@@ -37,6 +35,11 @@ def _timed(tx: DataFrame) -> DataFrame:
     )
 
 
+def _untimed(tx: DataFrame) -> DataFrame:
+    """Attempts without a user or a time: they belong to no frame."""
+    return tx.where(F.col("id_user").isNull() | F.col("timestamp_tr").isNull())
+
+
 def _bucket(us: str, bucket_micros: int):
     return F.floor(F.col(us) / F.lit(bucket_micros))
 
@@ -97,81 +100,131 @@ def _with_offsets(events: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
-def rolling_amounts(
+def _rolling_timed(
     tx: DataFrame,
     windows: dict[str, int] | None = None,
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
 ) -> DataFrame:
-    """Per attempt, the user's trailing count and mean of non-null amounts.
+    """Rolling counts and means of the attempts that have a user and a time.
 
-    For a row at time ``t`` the frame of width ``W`` holds the user's rows timed
-    in ``(t - W, t]``, except rows at exactly ``t`` with a larger ``tx_seq``.
-    Returns ``tx_seq, id_user, timestamp_tr, amount`` and ``cnt_<w>``,
-    ``avg_<w>`` for every window; rows without a user or time get nulls.
+    Every width is a whole number ``k`` of buckets, so the probe at ``t - W``
+    falls exactly ``k`` buckets before the row. The frame is then the totals of
+    the ``k`` buckets before the row's bucket, minus the probe's running sum in
+    the first of them, plus the row's running sum in its own bucket. The bucket
+    totals come from a range window over the small per-bucket summary, so no
+    sum ever spans more than ``k + 1`` buckets.
     """
     windows = windows or ROLLING_DAYS
+    spans = {}
+    for name, days in windows.items():
+        width = days * MICROS_PER_DAY
+        if width % bucket_micros:
+            raise ValueError(f"window {name} is not a whole number of buckets")
+        spans[name] = width // bucket_micros
     timed = _timed(tx)
-    real = timed.select(
-        "id_user",
-        F.col("us").alias("at"),
-        F.lit(0).alias("kind"),
-        "tx_seq",
-        F.lit(0).alias("tag"),
-        F.col("amount").isNotNull().cast("long").alias("c"),
-        F.col("amount").cast(EXACT_AMOUNT).alias("s"),
-    )
-    probes = [
-        timed.select(
-            "id_user",
-            (F.col("us") - F.lit(days * MICROS_PER_DAY)).alias("at"),
-            F.lit(1).alias("kind"),
-            "tx_seq",
-            F.lit(i + 1).alias("tag"),
-            F.lit(0).cast("long").alias("c"),
-            F.lit(None).cast(EXACT_AMOUNT).alias("s"),
+    amount = F.coalesce(F.col("amount"), F.lit(0.0))
+    counted = F.col("amount").isNotNull().cast("long")
+    # One real event per attempt plus one probe per window at t - W, made in
+    # a single pass over the scan.
+    kinds = [
+        F.struct(
+            F.col("us").alias("at"), F.lit(0).alias("kind"), F.lit(0).alias("tag"),
+            counted.alias("c"), amount.alias("s"),
+        )
+    ] + [
+        F.struct(
+            (F.col("us") - F.lit(days * MICROS_PER_DAY)).alias("at"), F.lit(1).alias("kind"),
+            F.lit(i + 1).alias("tag"), F.lit(0).cast("long").alias("c"), F.lit(0.0).alias("s"),
         )
         for i, days in enumerate(windows.values())
     ]
-    events = real
-    for p in probes:
-        events = events.unionByName(p)
-    events = events.withColumn("b", _bucket("at", bucket_micros))
-    located = _with_offsets(events, ["c", "s"])
+    events = timed.select(
+        "id_user", "tx_seq", "timestamp_tr", "amount", F.inline(F.array(*kinds))
+    ).withColumn("b", _bucket("at", bucket_micros))
+    real = events.where(F.col("tag") == 0)
+    inner = (
+        Window.partitionBy("id_user", "b")
+        .orderBy("at", "kind", "tx_seq")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = events.withColumns({"run_c": F.sum("c").over(inner), "run_s": F.sum("s").over(inner)})
+    totals = real.groupBy("id_user", "b").agg(
+        F.sum("c").alias("tot_c"), F.sum("s").alias("tot_s")
+    )
+    over = Window.partitionBy("id_user").orderBy("b")
+    before = totals.select(
+        "id_user",
+        "b",
+        *[
+            F.coalesce(F.sum(m).over(over.rangeBetween(-k, -1)), F.lit(0)).alias(f"{m}_{i}")
+            for i, k in enumerate(spans.values())
+            for m in ("tot_c", "tot_s")
+        ],
+    )
+    located = running.join(before, ["id_user", "b"], "left")
 
     def at_tag(tag: int, col: str):
         return F.max(F.when(F.col("tag") == tag, F.col(col)))
 
     gathered = located.groupBy("tx_seq").agg(
-        at_tag(0, "cum_c").alias("c0"),
-        at_tag(0, "cum_s").alias("s0"),
-        *[at_tag(i + 1, "cum_c").alias(f"c{i + 1}") for i in range(len(windows))],
-        *[at_tag(i + 1, "cum_s").alias(f"s{i + 1}") for i in range(len(windows))],
+        at_tag(0, "id_user").alias("id_user"),
+        at_tag(0, "timestamp_tr").alias("timestamp_tr"),
+        at_tag(0, "amount").alias("amount"),
+        at_tag(0, "run_c").alias("c0"),
+        at_tag(0, "run_s").alias("s0"),
+        *[at_tag(0, f"{m}_{i}").alias(f"{m}_{i}") for i in range(len(spans)) for m in ("tot_c", "tot_s")],
+        *[at_tag(i + 1, "run_c").alias(f"pc_{i}") for i in range(len(spans))],
+        *[at_tag(i + 1, "run_s").alias(f"ps_{i}") for i in range(len(spans))],
     )
     cols = {}
-    for i, w in enumerate(windows):
-        cnt = F.col("c0") - F.col(f"c{i + 1}")
-        total = (F.col("s0") - F.col(f"s{i + 1}")).cast("double")
-        cols[f"cnt_{w}"] = cnt
-        cols[f"avg_{w}"] = F.when(cnt > 0, total / cnt)
-    stats = gathered.select("tx_seq", *[v.alias(k) for k, v in cols.items()])
-    base = tx.select("tx_seq", "id_user", "timestamp_tr", "amount")
-    return base.join(stats, "tx_seq", "left")
+    for i, name in enumerate(spans):
+        cnt = F.col(f"tot_c_{i}") - F.col(f"pc_{i}") + F.col("c0")
+        total = F.col(f"tot_s_{i}") - F.col(f"ps_{i}") + F.col("s0")
+        cols[f"cnt_{name}"] = cnt
+        cols[f"avg_{name}"] = F.when(cnt > 0, total / cnt)
+    return gathered.select(*ROW_KEYS, *[v.alias(k) for k, v in cols.items()])
 
 
-def previous_values(
-    rows: DataFrame,
-    columns: dict[str, str],
+def _with_nulls(timed: DataFrame, tx: DataFrame) -> DataFrame:
+    """Add the attempts without a user or time, with null in every new column."""
+    extra = [f for f in timed.schema.fields if f.name not in ROW_KEYS]
+    untimed = _untimed(tx).select(*ROW_KEYS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return timed.unionByName(untimed)
+
+
+def rolling_amounts(
+    tx: DataFrame,
+    windows: dict[str, int] | None = None,
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
 ) -> DataFrame:
-    """Add ``columns`` (source -> new name) of the user's preceding row.
-
-    The order is ``(time, tx_seq)``.
+    """Per attempt, the user's trailing count and mean of non-null amounts.
 
-    Rows need ``tx_seq``, ``id_user`` and ``timestamp_tr``. The first row of a
-    user, and rows without a user or time, get nulls; a value never comes from
-    another user. Within a bucket ``lag`` finds the predecessor; the first row
-    of a bucket takes the last row of the user's previous non-empty bucket.
+    For a row at time ``t`` the frame of width ``W`` holds the user's rows timed
+    in ``(t - W, t]``, except rows at exactly ``t`` with a larger ``tx_seq``.
+    Returns ``tx_seq, id_user, timestamp_tr, amount`` and ``cnt_<w>``,
+    ``avg_<w>`` for every window (widths in days); rows without a user or time
+    get nulls.
     """
+    return _with_nulls(_rolling_timed(tx, windows, bucket_micros), tx)
+
+
+def rolling_with_previous(
+    tx: DataFrame,
+    previous: dict[str, str],
+    windows: dict[str, int] | None = None,
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """:func:`rolling_amounts` plus chosen columns of the user's preceding row."""
+    rolled = _rolling_timed(tx, windows, bucket_micros)
+    return _with_nulls(_previous_timed(rolled, previous, bucket_micros), tx)
+
+
+def _previous_timed(
+    rows: DataFrame,
+    columns: dict[str, str],
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Rows that all have a user and a time, plus their predecessor's ``columns``."""
     timed = _timed(rows).withColumn("b", _bucket("us", bucket_micros))
     inner = Window.partitionBy("id_user", "b").orderBy("us", "tx_seq")
     marked = timed.withColumns(
@@ -187,8 +240,8 @@ def previous_values(
     across = Window.partitionBy("id_user").orderBy("b")
     carried = last.select("id_user", "b", F.lag("_last").over(across).alias("_carry"))
     linked = marked.join(carried, ["id_user", "b"], "left")
-    prev = linked.select(
-        "tx_seq",
+    return linked.select(
+        *rows.columns,
         *[
             F.when(F.col("_pos") == 1, F.col("_carry").getField(c))
             .otherwise(F.col(f"_lag_{c}"))
@@ -196,7 +249,27 @@ def previous_values(
             for c, name in columns.items()
         ],
     )
-    return rows.join(prev, "tx_seq", "left")
+
+
+def previous_values(
+    rows: DataFrame,
+    columns: dict[str, str],
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Add ``columns`` (source -> new name) of the user's preceding row.
+
+    The order is ``(time, tx_seq)``. Rows need ``tx_seq``, ``id_user`` and
+    ``timestamp_tr``. The first row of a user, and rows without a user or
+    time, get nulls; a value never comes from another user. Within a bucket
+    ``lag`` finds the predecessor; the first row of a bucket takes the last row
+    of the user's previous non-empty bucket.
+    """
+    with_prev = _previous_timed(rows, columns, bucket_micros)
+    without = _untimed(rows).select(
+        *rows.columns,
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(name) for c, name in columns.items()],
+    )
+    return with_prev.unionByName(without)
 
 
 def user_time_positions(tx: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:

@@ -9,7 +9,7 @@ from riskframe import schemas
 from riskframe.functions import parse_timestamp as parse_time
 from riskframe.operators import attempts as ops
 from riskframe.operators import stats
-from riskframe.operators.windows import previous_values, rolling_amounts
+from riskframe.operators.windows import rolling_amounts, rolling_with_previous
 from riskframe.plans import inputs
 from riskframe.session import round_doubles, run_folder
 
@@ -31,14 +31,13 @@ def rolling_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def previous_rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
-    rolled = rolling_amounts(inputs.attempts(spark, folder), {"1d": 1, "7d": 7})
-    prev = previous_values(rolled, PREVIOUS_MEANS)
-    return round_doubles(prev.select("tx_seq", "avg_prev_1d", "avg_prev_7d"))
+    rolled = rolling_with_previous(inputs.attempts(spark, folder), PREVIOUS_MEANS, {"1d": 1, "7d": 7})
+    return round_doubles(rolled.select("tx_seq", "avg_prev_1d", "avg_prev_7d"))
 
 
 def rolling_amount_table(spark: SparkSession, folder: str) -> DataFrame:
-    rolled = rolling_amounts(inputs.attempts(spark, folder))
-    return round_doubles(previous_values(rolled, PREVIOUS_MEANS).select(*ROLLING_TABLE_COLUMNS))
+    rolled = rolling_with_previous(inputs.attempts(spark, folder), PREVIOUS_MEANS)
+    return round_doubles(rolled.select(*ROLLING_TABLE_COLUMNS))
 
 
 def sort_by_user_time(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,3 +223,21 @@ def test_f1_of_the_fraud_class(spark):
     got = model.f1_score(df, "prediction").collect()[0]
     assert (got["tp"], got["fp"], got["fn"], got["tn"]) == (20, 10, 15, 30)
     assert got["f1"] == pytest.approx(0.615385, abs=1e-6)
+
+
+def test_exact_median_matches_brute_force(spark):
+    import random
+    import statistics
+
+    from riskframe.operators.aggregates import exact_median
+
+    rng = random.Random(1)
+    # Invented amounts: negatives, zeros, ties, large values and a lone user.
+    choices = [-5.5, -1.0, 0.0, 0.3, 1.0, 2.0, 7.25, 100.0, 1e6]
+    rows = [(u, rng.choice(choices + [rng.uniform(-50, 50)])) for u in range(25) for _ in range(rng.randint(1, 40))]
+    rows.append((99, 3.0))
+    got = {r.id_user: r.amount_median for r in exact_median(spark.createDataFrame(rows, "id_user long, amount double")).collect()}
+    values: dict[int, list[float]] = {}
+    for u, a in rows:
+        values.setdefault(u, []).append(a)
+    assert got == pytest.approx({u: statistics.median(v) for u, v in values.items()})

@@ -65,7 +65,12 @@ def test_rolling_counts_are_nested_and_partition_independent(spark, odd):
     bad = base.where("cnt_1d > cnt_7d OR cnt_7d > cnt_30d OR cnt_1d < 0").count()
     assert bad == 0
     fine = rolling_amounts(tx.repartition(3), bucket_micros=3_600_000_000).select(base.columns)
-    assert sorted(fine.collect()) == sorted(base.collect())
+
+    def rounded(df):
+        # Sums in another order differ in the last bits only.
+        return sorted(df.withColumn("avg_30d", F.round("avg_30d", 9)).collect())
+
+    assert rounded(fine) == rounded(base)
 
 
 def test_stratified_split_sizes_and_stability(spark, odd):
