@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exploration jobs."""
+"""Expected-result SQL (DuckDB dialect) for the exploration jobs."""
 
 from riskframe.plans.features_sql import TRAIN_TX, TRAIN_USERS, _r
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feature-family jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the feature-family jobs return.
 
 Each constant is a complete query over the input tables registered as views
 under their own names. Tests run them in DuckDB and compare with the Spark

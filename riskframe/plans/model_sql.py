@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the metric jobs of the model family.
+"""Expected-result SQL (DuckDB dialect) for the metric jobs of the model family.
 
 Both use ``fail_status_coefficient`` of every training user row as the score,
 so they state exact results without a model. The AUC counts label pairs.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the output jobs."""
+"""Expected-result SQL (DuckDB dialect) for the output jobs."""
 
 from riskframe.plans.features_sql import TARGET_ENCODE_FIT, TRAIN_FEATURES
 

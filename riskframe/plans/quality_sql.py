@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profiling and data-quality jobs."""
+"""Expected-result SQL (DuckDB dialect) for the profiling and data-quality jobs."""
 
 _TX_COLUMNS = [
     "tx_seq", "id_user", "timestamp_tr", "amount", "status", "transaction_type", "error_group",

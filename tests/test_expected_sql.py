@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL states, on dirty data.
+"""Every job with expected-result SQL returns what the SQL states, on dirty data.
 
 ``odd`` holds nulls, repeated rows and repeated keys; ``sf0.01`` is a larger
 regular sample.
@@ -71,7 +71,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql_on_dirty_data(spark, odd, job, sql):
+def test_job_matches_expected_sql_on_dirty_data(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
@@ -84,7 +84,7 @@ SAMPLE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", SAMPLE_CASES, ids=[job.__name__ for job, _ in SAMPLE_CASES])
-def test_job_matches_reference_sql_on_sample(spark, sf001, job, sql):
+def test_job_matches_expected_sql_on_sample(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
