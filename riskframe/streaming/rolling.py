@@ -1,10 +1,11 @@
 """Rolling per-attempt counts and means that stay exact when rows arrive late.
 
-State is the table of attempts ingested so far. For each micro-batch the job
-finds, per user, the time span of the new rows, re-computes the rolling
-windows for that user's rows from the span's start to one window width past
-its end (with one window width of context before it), and records the new
-values under the batch id. The value of an attempt is its latest record, so
+State is the table of attempts ingested so far, partitioned by event day. For
+each micro-batch the job finds, per user, the time span of the new rows,
+re-computes the rolling windows for that user's rows from the span's start to
+one window width past its end (with one window width of context before it,
+read only from the days concerned), and records the new values under the
+batch id. The value of an attempt is its latest record, so
 a row that arrives 20 days late still updates every frame it belongs to.
 """
 
@@ -20,31 +21,64 @@ from riskframe.operators.windows import rolling_amounts
 from riskframe.streaming.common import attempt_stream, latest_by_key, write_batch
 
 STREAM_WINDOWS = {"1d": 1, "7d": 7}
+# Day partition of attempts without a parseable time.
+NO_DAY = "1900-01-01"
 OUTPUT_COLUMNS = ["cnt_1d", "cnt_7d", "avg_1d", "avg_7d"]
 
 
+def store_batch(batch: DataFrame, store: str, batch_id: int) -> None:
+    """Append a batch to the attempt store, partitioned by event day and batch.
+
+    The day partition lets later batches read only the days they can affect;
+    the batch partition makes a replayed batch replace its own files.
+    """
+    day = F.coalesce(F.to_date("timestamp_tr"), F.lit(NO_DAY))
+    (
+        batch.withColumns({"day": day, "batch": F.lit(batch_id).cast("long")})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch")
+        .parquet(store)
+    )
+
+
 def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, changes: str) -> None:
     """Fold one micro-batch into the attempt store and record changed values."""
     batch = batch.persist()
-    write_batch(batch, store, batch_id)
-    widest = max(STREAM_WINDOWS.values()) * MICROS_PER_DAY
-    stored = spark.read.parquet(store).where(F.col("batch") <= batch_id).drop("batch")
+    store_batch(batch, store, batch_id)
+    widest_days = max(STREAM_WINDOWS.values())
+    widest = widest_days * MICROS_PER_DAY
     timed = batch.where(F.col("id_user").isNotNull() & F.col("timestamp_tr").isNotNull())
     spans = timed.groupBy("id_user").agg(
         F.min(epoch_micros("timestamp_tr")).alias("lo"), F.max(epoch_micros("timestamp_tr")).alias("hi")
     )
-    us = epoch_micros("timestamp_tr")
-    context = stored.join(spans, "id_user").where(
-        (us >= F.col("lo") - widest) & (us < F.col("hi") + widest)
-    )
-    rolled = rolling_amounts(context.drop("lo", "hi"), STREAM_WINDOWS).join(spans, "id_user")
-    rolled_us = epoch_micros("timestamp_tr")
-    changed = rolled.where((rolled_us >= F.col("lo")) & (rolled_us < F.col("hi") + widest))
+    days = timed.agg(F.min(F.to_date("timestamp_tr")).alias("lo"), F.max(F.to_date("timestamp_tr")).alias("hi")).first()
+    if days["lo"] is not None:
+        stored = (
+            spark.read.parquet(store)
+            .where(
+                (F.col("day") >= F.date_sub(F.lit(days["lo"]), widest_days + 1))
+                & (F.col("day") <= F.date_add(F.lit(days["hi"]), widest_days + 1))
+                & (F.col("batch") <= batch_id)
+            )
+            .drop("day", "batch")
+        )
+        us = epoch_micros("timestamp_tr")
+        context = stored.join(spans, "id_user").where(
+            (us >= F.col("lo") - widest) & (us < F.col("hi") + widest)
+        )
+        rolled = rolling_amounts(context.drop("lo", "hi"), STREAM_WINDOWS).join(spans, "id_user")
+        rolled_us = epoch_micros("timestamp_tr")
+        changed = rolled.where((rolled_us >= F.col("lo")) & (rolled_us < F.col("hi") + widest)).select(
+            "tx_seq", *OUTPUT_COLUMNS
+        )
+    else:
+        changed = None
     untimed = batch.where(F.col("id_user").isNull() | F.col("timestamp_tr").isNull()).select(
         "tx_seq",
         *[F.lit(None).cast("long" if c.startswith("cnt") else "double").alias(c) for c in OUTPUT_COLUMNS],
     )
-    write_batch(changed.select("tx_seq", *OUTPUT_COLUMNS).unionByName(untimed), changes, batch_id)
+    write_batch(untimed if changed is None else changed.unionByName(untimed), changes, batch_id)
     batch.unpersist()
 
 
