@@ -86,29 +86,18 @@ def fit_target_encoding(
 def apply_target_encoding(frame: DataFrame, encoding: TargetEncoding) -> DataFrame:
     """Add one ``*_te`` column per encoded feature, falling back to the prior.
 
-    When every feature's table is small enough, the whole encoder table is
-    broadcast once and each column joins against that same broadcast on
-    ``(feature, category)``. Otherwise each feature joins its own slice with a
-    shuffle join.
+    Each feature joins its own slice of the encoder table. A slice is broadcast
+    when its checked row count is below ``BROADCAST_MAX_ROWS``; a larger slice
+    uses a shuffle join, where adaptive execution splits skewed categories.
     """
-    small = all(encoding.sizes.get(name, 0) <= BROADCAST_MAX_ROWS for name in encoding.columns)
     out = frame
     for name, src in encoding.columns.items():
         key, mean = f"_{name}_key", f"_{name}_mean"
-        if small:
-            lookup = F.broadcast(
-                encoding.table.select(
-                    F.col("feature").alias(f"_{name}_feature"), F.col("category").alias(key), F.col("mean").alias(mean)
-                )
-            )
-            cond = (lookup[f"_{name}_feature"] == F.lit(name)) & (out[src] == lookup[key])
-        else:
-            lookup = encoding.table.where(F.col("feature") == name).select(
-                F.col("category").alias(key), F.col("mean").alias(mean)
-            )
-            cond = out[src] == lookup[key]
-        out = out.join(lookup, cond, "left")
-        out = out.withColumn(name, F.coalesce(F.col(mean), F.lit(encoding.prior))).drop(
-            key, mean, f"_{name}_feature"
+        lookup = encoding.table.where(F.col("feature") == name).select(
+            F.col("category").alias(key), F.col("mean").alias(mean)
         )
+        if encoding.sizes.get(name, 0) <= BROADCAST_MAX_ROWS:
+            lookup = F.broadcast(lookup)
+        out = out.join(lookup, out[src] == lookup[key], "left")
+        out = out.withColumn(name, F.coalesce(F.col(mean), F.lit(encoding.prior))).drop(key, mean)
     return out
