@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe import schemas
 from riskframe.functions import email_local_part, gender_flag, holder_in_local_part
@@ -72,4 +73,25 @@ def encode_features(base: DataFrame, encoding: TargetEncoding, label: str | None
     """Apply ``encoding`` to a :func:`feature_base` frame and keep the output columns."""
     encoded = apply_target_encoding(base, encoding)
     keys = ["id_user"] + ([label] if label else [])
-    return encoded.select(*keys, *schemas.FEATURE_COLUMNS).fillna(0, subset=schemas.FEATURE_COLUMNS)
+    return coerce_numeric(encoded.select(*keys, *schemas.FEATURE_COLUMNS), keep=keys)
+
+
+def coerce_numeric(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Force every column but ``keep`` to a number and fill missing values with 0.
+
+    Numeric columns keep their type (NaN counts as missing); other columns
+    become doubles, and text that is not a number becomes 0.
+    """
+    keep = keep or []
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.name in keep:
+            cols.append(c)
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(F.coalesce(F.when(~F.isnan(c), c), F.lit(0).cast(field.dataType)).alias(field.name))
+        elif isinstance(field.dataType, T.NumericType):
+            cols.append(F.coalesce(c, F.lit(0).cast(field.dataType)).alias(field.name))
+        else:
+            cols.append(F.coalesce(c.cast("string").try_cast("double"), F.lit(0.0)).alias(field.name))
+    return df.select(*cols)

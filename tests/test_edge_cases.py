@@ -241,3 +241,13 @@ def test_exact_median_matches_brute_force(spark):
     for u, a in rows:
         values.setdefault(u, []).append(a)
     assert got == pytest.approx({u: statistics.median(v) for u, v in values.items()})
+
+
+def test_coerce_numeric_fills_and_converts(spark):
+    from riskframe.operators.features import coerce_numeric
+
+    rows = [(1, "2.5", None, float("nan"), "x"), (2, "abc", 3, 1.5, None)]
+    df = spark.createDataFrame(rows, "id_user long, t string, n int, d double, keepme string")
+    got = coerce_numeric(df, keep=["id_user", "keepme"]).orderBy("id_user").collect()
+    assert [tuple(r) for r in got] == [(1, 2.5, 0, 0.0, "x"), (2, 0.0, 3, 1.5, None)]
+    assert dict(coerce_numeric(df, keep=["keepme"]).dtypes)["n"] == "int"
