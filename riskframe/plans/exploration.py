@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskframe import schemas
 from riskframe.functions import parse_timestamp as parse_time
 from riskframe.operators import attempts as ops
 from riskframe.operators import stats
@@ -94,5 +92,3 @@ def crosstab(spark: SparkSession, folder: str) -> DataFrame:
 def chi_square(spark: SparkSession, folder: str) -> DataFrame:
     return round_doubles(stats.chi_square(stats.crosstab(inputs.raw_users(spark, folder))))
 
-
-TRANSACTION_COLUMNS = schemas.TRANSACTION_COLUMNS

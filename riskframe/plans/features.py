@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe import schemas
 from riskframe.functions import email_domain, email_local_part, normalize_name as clean_name
 from riskframe.operators import aggregates as agg
 from riskframe.operators import users as uf
