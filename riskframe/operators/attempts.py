@@ -67,8 +67,6 @@ def split_bad_times(tx: DataFrame, column: str = "timestamp_tr") -> tuple[DataFr
 def sort_by_user_time(tx: DataFrame) -> DataFrame:
     """Attempts by user (nulls last), time (nulls last) and ``tx_seq``, with the
     1-based position ``pos`` inside the user's group."""
-    positions = user_time_positions(tx)
-    out = tx.select("tx_seq", "id_user", "timestamp_tr").join(positions, "tx_seq")
-    return out.orderBy(
+    return user_time_positions(tx).orderBy(
         F.asc_nulls_last("id_user"), F.asc_nulls_last("timestamp_tr"), F.asc("tx_seq")
     )

@@ -273,7 +273,8 @@ def previous_values(
 
 
 def user_time_positions(tx: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
-    """1-based position of each attempt within its user, by (time, tx_seq).
+    """``tx_seq, id_user, timestamp_tr`` and the 1-based position ``pos`` of each
+    attempt within its user, by (time, tx_seq).
 
     Rows with a null time come after the timed ones in ``tx_seq`` order; rows
     with a null ``id_user`` form one group. Positions are prefix counts, so
@@ -286,6 +287,7 @@ def user_time_positions(tx: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICRO
     events = tx.select(
         "tx_seq",
         "id_user",
+        "timestamp_tr",
         F.coalesce(us, F.lit((1 << 62))).alias("at"),
         F.lit(0).alias("kind"),
         F.lit(1).cast("long").alias("one"),
@@ -294,4 +296,4 @@ def user_time_positions(tx: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICRO
         .alias("b"),
     )
     located = _with_offsets(events, ["one"])
-    return located.select("tx_seq", F.col("cum_one").alias("pos"))
+    return located.select("tx_seq", "id_user", "timestamp_tr", F.col("cum_one").alias("pos"))
