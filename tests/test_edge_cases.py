@@ -251,3 +251,17 @@ def test_coerce_numeric_fills_and_converts(spark):
     got = coerce_numeric(df, keep=["id_user", "keepme"]).orderBy("id_user").collect()
     assert [tuple(r) for r in got] == [(1, 2.5, 0, 0.0, "x"), (2, 0.0, 3, 1.5, None)]
     assert dict(coerce_numeric(df, keep=["keepme"]).dtypes)["n"] == "int"
+
+
+def test_roc_auc_matches_pair_counting(spark):
+    import random
+
+    rng = random.Random(7)
+    # Invented scores with many ties and a spread of values.
+    rows = [(round(rng.random(), rng.choice([1, 2, 6])), rng.randint(0, 1)) for _ in range(400)]
+    got = model.roc_auc(spark.createDataFrame(rows, "s double, is_fraud int"), "s", buckets=16).first()
+    pos = [s for s, y in rows if y == 1]
+    neg = [s for s, y in rows if y == 0]
+    won = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    assert (got["n_pos"], got["n_neg"]) == (len(pos), len(neg))
+    assert got["auc"] == pytest.approx(won / (len(pos) * len(neg)))
