@@ -144,7 +144,8 @@ def exact_median(tx: DataFrame, value: str = "amount", name: str = "amount_media
     )
     inner = Window.partitionBy("id_user", "b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     running = pairs.withColumn("run", F.sum("c").over(inner))
-    totals = pairs.groupBy("id_user", "b").agg(F.sum("c").alias("tot"))
+    # Grouping the window's output reuses its (id_user, b) partitioning.
+    totals = running.groupBy("id_user", "b").agg(F.sum("c").alias("tot"))
     across = Window.partitionBy("id_user").orderBy("b")
     offsets = totals.select(
         "id_user",

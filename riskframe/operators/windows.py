@@ -80,7 +80,8 @@ def _with_offsets(events: DataFrame, measures: list[str]) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = events.withColumns({f"run_{m}": F.sum(m).over(inner) for m in measures})
-    totals = events.groupBy("id_user", "b").agg(*[F.sum(m).alias(f"tot_{m}") for m in measures])
+    # Grouping the window's output reuses its (id_user, b) partitioning.
+    totals = running.groupBy("id_user", "b").agg(*[F.sum(m).alias(f"tot_{m}") for m in measures])
     before = Window.partitionBy("id_user").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "id_user",
@@ -141,14 +142,14 @@ def _rolling_timed(
     events = timed.select(
         "id_user", "tx_seq", "timestamp_tr", "amount", F.inline(F.array(*kinds))
     ).withColumn("b", _bucket("at", bucket_micros))
-    real = events.where(F.col("tag") == 0)
     inner = (
         Window.partitionBy("id_user", "b")
         .orderBy("at", "kind", "tx_seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = events.withColumns({"run_c": F.sum("c").over(inner), "run_s": F.sum("s").over(inner)})
-    totals = real.groupBy("id_user", "b").agg(
+    # Grouping the window's output reuses its (id_user, b) partitioning.
+    totals = running.where(F.col("tag") == 0).groupBy("id_user", "b").agg(
         F.sum("c").alias("tot_c"), F.sum("s").alias("tot_s")
     )
     over = Window.partitionBy("id_user").orderBy("b")
