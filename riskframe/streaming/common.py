@@ -38,3 +38,32 @@ def latest_by_key(changes: DataFrame, key: str, columns: list[str]) -> DataFrame
         F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch")).alias("_v")
     )
     return latest.select(key, *[F.col("_v").getField(c).alias(c) for c in columns])
+
+
+def compact_changes(spark: SparkSession, changes: str, key: str, columns: list[str], target: str) -> int | None:
+    """Fold the latest version of every key into one table at ``target``.
+
+    Returns the last batch id folded in (None when there are no changes yet).
+    Readers then combine ``target`` with the batches after it, so they no
+    longer scan the whole change history.
+    """
+    table = spark.read.parquet(changes)
+    last = table.agg(F.max("batch").alias("b")).first()["b"]
+    if last is None:
+        return None
+    folded = latest_by_key(table.where(F.col("batch") <= last), key, columns)
+    folded.withColumn("batch", F.lit(last).cast("long")).write.mode("overwrite").parquet(target)
+    return int(last)
+
+
+def read_latest(
+    spark: SparkSession, changes: str, key: str, columns: list[str], compacted: str | None = None
+) -> DataFrame:
+    """Latest version of each key, from a compacted table plus newer batches."""
+    table = spark.read.parquet(changes)
+    if compacted:
+        base = spark.read.parquet(compacted)
+        upto = base.agg(F.max("batch").alias("b")).first()["b"]
+        newer = table if upto is None else table.where(F.col("batch") > upto)
+        table = base.select(key, *columns, "batch").unionByName(newer.select(key, *columns, "batch"))
+    return latest_by_key(table, key, columns)

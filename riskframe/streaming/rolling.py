@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.functions import epoch_micros
 from riskframe.functions.timestamps import MICROS_PER_DAY
 from riskframe.operators.windows import rolling_amounts
-from riskframe.streaming.common import attempt_stream, latest_by_key, write_batch
+from riskframe.streaming.common import attempt_stream, compact_changes, read_latest, write_batch
 
 STREAM_WINDOWS = {"1d": 1, "7d": 7}
 # Day partition of attempts without a parseable time.
@@ -101,5 +101,10 @@ def start_rolling_counts(
     )
 
 
-def current_rolling_counts(spark: SparkSession, changes: str) -> DataFrame:
-    return latest_by_key(spark.read.parquet(changes), "tx_seq", OUTPUT_COLUMNS)
+def current_rolling_counts(spark: SparkSession, changes: str, compacted: str | None = None) -> DataFrame:
+    """Latest rolling values per attempt; ``compacted`` as for the user counts."""
+    return read_latest(spark, changes, "tx_seq", OUTPUT_COLUMNS, compacted)
+
+
+def compact_rolling_counts(spark: SparkSession, changes: str, target: str) -> int | None:
+    return compact_changes(spark, changes, "tx_seq", OUTPUT_COLUMNS, target)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions import equals
-from riskframe.streaming.common import attempt_stream, latest_by_key, write_batch
+from riskframe.streaming.common import attempt_stream, compact_changes, read_latest, write_batch
 
 STATE_COLUMNS = ["tx_count", "error_any_count", "fail_count", "amount_sum"]
 
@@ -44,9 +44,12 @@ def start_user_counts(
     )
 
 
-def current_user_counts(spark: SparkSession, changes: str) -> DataFrame:
-    """The per-user table as of the last committed batch."""
-    latest = latest_by_key(spark.read.parquet(changes), "id_user", STATE_COLUMNS)
+def current_user_counts(spark: SparkSession, changes: str, compacted: str | None = None) -> DataFrame:
+    """The per-user table as of the last committed batch.
+
+    ``compacted`` names a table written by ``compact_user_counts``.
+    """
+    latest = read_latest(spark, changes, "id_user", STATE_COLUMNS, compacted)
     return latest.select(
         "id_user",
         "tx_count",
@@ -54,3 +57,8 @@ def current_user_counts(spark: SparkSession, changes: str) -> DataFrame:
         (F.col("fail_count") / F.col("tx_count")).alias("fail_status_coefficient"),
         F.coalesce(F.col("amount_sum"), F.lit(0.0)).alias("amount_sum"),
     )
+
+
+def compact_user_counts(spark: SparkSession, changes: str, target: str) -> int | None:
+    """Fold the per-user change history into ``target``; see ``compact_changes``."""
+    return compact_changes(spark, changes, "id_user", STATE_COLUMNS, target)

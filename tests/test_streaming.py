@@ -83,3 +83,19 @@ def test_geo_segments_match_batch(spark, arrivals):
     got = sorted(current_geo_segments(spark, f"{base}/partials").collect())
     want = sorted(geo_fraud_segments(users, fixture.raw_transactions(spark, fixture.TRANSACTIONS + [LATE])).collect())
     assert got == want
+
+
+def test_compacted_history_gives_the_same_counts(spark, arrivals):
+    from riskframe.streaming.user_counts import compact_user_counts
+
+    base = tempfile.mkdtemp(prefix="riskframe-stream-")
+    first, second = arrivals
+    for i, rows in enumerate((first, second)):
+        fixture.raw_transactions(spark, rows).write.mode("append").parquet(f"{base}/source")
+        start_user_counts(spark, f"{base}/source", f"{base}/changes", f"{base}/ckpt").awaitTermination()
+        if i == 0:
+            assert compact_user_counts(spark, f"{base}/changes", f"{base}/compacted") is not None
+    plain = sorted(current_user_counts(spark, f"{base}/changes").collect())
+    compacted = sorted(current_user_counts(spark, f"{base}/changes", f"{base}/compacted").collect())
+    assert compacted == plain
+    assert {r.id_user: r.tx_count for r in plain}[1] == 4
