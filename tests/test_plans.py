@@ -30,3 +30,24 @@ def test_windows_are_partitioned(spark, sf0001):
         text = plan_text(job(spark, sf0001))
         for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", text):
             assert "id_user" in spec, spec
+
+
+def test_encoder_join_falls_back_to_shuffle_beyond_the_limit(spark, sf0001, monkeypatch):
+    from riskframe.operators import encoding
+    from riskframe.operators.features import build_feature_table
+    from riskframe.plans import inputs
+
+    users, tx = inputs.users(spark, sf0001), inputs.attempts(spark, sf0001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        small, enc = build_feature_table(users, tx)
+        assert "BroadcastExchange" in plan_text(small)
+        expected = sorted(small.collect())
+        monkeypatch.setattr(encoding, "BROADCAST_MAX_ROWS", 0)
+        large, _ = build_feature_table(users, tx, enc)
+        assert "BroadcastExchange" not in plan_text(large)
+        assert sorted(large.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
