@@ -34,12 +34,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint folder). Only when neither is set, as in a local test session,
     a fresh local folder is created and registered as the checkpoint folder.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        sc = None
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if not root:
         root = tempfile.mkdtemp(prefix="riskframe-checkpoints-")
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
+        if sc:
+            sc.setCheckpointDir(root)
+        else:
+            spark.conf.set("spark.checkpoint.dir", root)
+    elif sc and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
