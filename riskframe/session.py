@@ -44,8 +44,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="riskframe-checkpoints-")
         if sc:
             sc.setCheckpointDir(root)
-        else:
-            spark.conf.set("spark.checkpoint.dir", root)
     elif sc and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
