@@ -9,13 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import simhash
+from riskframe.llm import bpe, simhash
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def token_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of their decoded text."""
+    encoded = bpe.encode_documents(read(spark, folder, "documents"), keep=["doc_id"])
+    return encoded.select(
+        "doc_id",
+        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.group_near_duplicates(read(spark, folder, "documents"), shingle_words=4, max_bits=4)
