@@ -6,10 +6,10 @@ Parquet file or folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, simhash
+from riskframe.llm import bpe, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,6 +27,24 @@ def token_encodings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def remainder(parts: int) -> Column:
+    """A document's part of ``parts``, by the checksum of its id; the same in every run."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of a fifth of them."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(remainder(5) != 0))
+    scored = toxicity.add_toxicity(docs, model, keep=["doc_id"])
+    return scored.select(
+        "doc_id",
+        F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.group_near_duplicates(read(spark, folder, "documents"), shingle_words=4, max_bits=4)
