@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 # Bytes of text in one slice. A longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
 
+# Spans hashed at a time.
+SPAN_BLOCK = 1 << 17
+
 TYPES = {
     "boolean": (T.BooleanType(), pa.bool_()),
     "int": (T.IntegerType(), pa.int32()),
@@ -104,10 +107,19 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit rolling hash of ``data[start:end]`` for every span."""
-    totals = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * powers(BASE, len(data)), dtype=np.uint64, out=totals[1:])
-    return mix((totals[ends] - totals[starts]) * powers(INVERSE, len(data) + 1)[starts])
+    """A 64-bit rolling hash of ``data[start:end]`` for every span, in order of start.
+
+    The hash doesn't depend on where a span stands, so they are taken in blocks, which
+    bounds the memory for running totals.
+    """
+    out = np.empty(len(starts), np.uint64)
+    for block in (slice(i, i + SPAN_BLOCK) for i in range(0, len(starts), SPAN_BLOCK)):
+        own, begin = data[starts[block][0] : ends[block][-1]], starts[block][0]
+        totals = np.zeros(len(own) + 1, np.uint64)
+        np.cumsum((own + np.uint64(1)) * powers(BASE, len(own)), dtype=np.uint64, out=totals[1:])
+        scale = powers(INVERSE, len(own) + 1)[starts[block] - begin]
+        out[block] = (totals[ends[block] - begin] - totals[starts[block] - begin]) * scale
+    return mix(out)
 
 
 def window_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -12,6 +12,8 @@ GRAM_SIZES = (3, 4, 5)
 WORD_WIDTH = 8
 GRAM_WIDTH = 12
 UNITS = 8
+# Words described at a time.
+EMBED_BLOCK = 1 << 15
 
 
 def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,8 +83,12 @@ class Network:
 
     def embed(self, words: np.ndarray, grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """The input vectors of distinct words."""
-        counts = np.diff(np.append(begins, len(grams))).astype(np.float32)
-        means = np.add.reduceat(self.weights["grams"][grams], begins) / counts[:, None]
+        ends = np.append(begins[1:], len(grams))
+        means = np.empty((len(words), GRAM_WIDTH), np.float32)
+        for block in (slice(i, i + EMBED_BLOCK) for i in range(0, len(words), EMBED_BLOCK)):
+            first, last = begins[block][0], ends[block][-1]
+            sums = np.add.reduceat(self.weights["grams"][grams[first:last]], begins[block] - first)
+            means[block] = sums / (ends - begins)[block, None]
         return np.concatenate([self.weights["words"][words % np.uint64(WORD_SLOTS)], means], axis=1)
 
     def states(self, inputs: np.ndarray, windows: np.ndarray, side: int, keep: list | None = None) -> np.ndarray:
