@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Bytes of text in one slice. A longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
@@ -19,15 +20,6 @@ SLICE_BYTES = 2 << 20
 # Spans hashed at a time.
 SPAN_BLOCK = 1 << 17
 
-TYPES = {
-    "boolean": (T.BooleanType(), pa.bool_()),
-    "int": (T.IntegerType(), pa.int32()),
-    "bigint": (T.LongType(), pa.int64()),
-    "double": (T.DoubleType(), pa.float64()),
-    "string": (T.StringType(), pa.string()),
-    "binary": (T.BinaryType(), pa.binary()),
-}
-
 # Space and the control characters from tab to carriage return.
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -134,22 +126,21 @@ def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
 def add_text_columns(
     docs: DataFrame,
     prepare: Callable[[], Callable[[Texts], Sequence]],
-    fields: dict[str, str],
+    fields: str,
     text: str = "text",
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """``docs`` with new columns that depend on each row's whole text.
 
     ``prepare`` runs once per task and returns a function of a slice's ``Texts``
-    that gives one sequence of values for each name in ``fields`` (name to Spark
-    type). ``keep`` names the columns of ``docs`` to return, by default all. A new
+    that gives one sequence of values for each of ``fields`` (names and types as in
+    SQL). ``keep`` names the columns of ``docs`` to return, by default all. A new
     column replaces one of the same name. A null text counts as empty.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in fields]
-    schema = T.StructType([docs.schema[c] for c in kept])
-    for name, kind in fields.items():
-        schema = schema.add(name, TYPES[kind][0])
-    names = [f.name for f in schema]
+    added = T.StructType.fromDDL(fields)
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
+    schema = T.StructType([*(docs.schema[c] for c in kept), *added])
+    types = to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
@@ -157,12 +148,11 @@ def add_text_columns(
             for part in slices(batch, "own text"):
                 columns = [part.column(c) for c in kept]
                 values = compute(Texts(part.column("own text")))
-                for kind, made in zip(fields.values(), values, strict=True):
-                    columns.append(pa.array(made, TYPES[kind][1]))
-                yield pa.RecordBatch.from_arrays(columns, names)
+                columns += [pa.array(made, kind) for made, kind in zip(values, types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    own = docs[text].cast("string").alias("own text")
-    return docs.select(own, *(docs[c] for c in kept)).mapInArrow(run, schema)
+    own = docs[f"`{text}`"].cast("string").alias("own text")
+    return docs.select(own, *(docs[f"`{c}`"] for c in kept)).mapInArrow(run, schema)
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:

@@ -217,4 +217,4 @@ def encode_documents(
 
         return compute
 
-    return add_text_columns(docs, prepare, {"token_ids": "binary", "decoded": "string"}, text, keep)
+    return add_text_columns(docs, prepare, "token_ids binary, decoded string", text, keep)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, simhash, toxicity
+from riskframe.llm import bpe, decontaminate, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,6 +27,13 @@ def token_encodings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the passage that matches it."""
+    docs, benchmark = read(spark, folder, "documents"), read(spark, folder, "benchmark")
+    found = decontaminate.add_leaks(docs, benchmark, keep=["doc_id"])
+    return found.select("doc_id", F.inline("leaks"))
+
+
 def remainder(parts: int) -> Column:
     """A document's part of ``parts``, by the checksum of its id; the same in every run."""
     return F.crc32(F.col("doc_id").cast("string")) % parts

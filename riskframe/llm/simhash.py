@@ -95,7 +95,7 @@ def add_fingerprints(
     def prepare() -> Callable[[Texts], list]:
         return lambda texts: [fingerprints(texts, shingle_words).view(np.int64)]
 
-    return add_text_columns(docs, prepare, {"fingerprint": "bigint"}, text, keep)
+    return add_text_columns(docs, prepare, "fingerprint bigint", text, keep)
 
 
 class VantageTree:

@@ -184,4 +184,4 @@ def add_toxicity(
     def prepare() -> Callable[[Texts], list]:
         return lambda texts: [model.score(texts)]
 
-    return add_text_columns(docs, prepare, {"toxicity": "double"}, text, keep)
+    return add_text_columns(docs, prepare, "toxicity double", text, keep)
