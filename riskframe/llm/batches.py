@@ -35,9 +35,13 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 class Texts:
-    """The texts of one slice: ``data`` (bytes) and ``offsets`` (one more than texts)."""
+    """The texts of one slice: ``data`` (bytes) and ``offsets`` (one more than texts).
+
+    ``column`` holds them as strings, and ``source`` as they came, with nulls.
+    """
 
     def __init__(self, column: pa.Array):
+        self.source = column
         column = column.cast(pa.large_string()).fill_null("")
         offsets = np.frombuffer(column.buffers()[1], np.int64)
         offsets = offsets[column.offset : column.offset + len(column) + 1]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, decontaminate, simhash, toxicity
+from riskframe.llm import bpe, decontaminate, pseudonyms, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -34,6 +34,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.inline("leaks"))
 
 
+# The setting that holds the secret key of pseudonyms. Without it they are made with a
+# key that anyone can read here, which suits trials only.
+KEY_SETTING = "spark.riskframe.pseudonyms.key"
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms, and where they stand."""
+    key = spark.conf.get(KEY_SETTING, "trial")
+    return pseudonyms.pseudonymise(read(spark, folder, "documents"), key, keep=["doc_id", "text"])
+
+
 def remainder(parts: int) -> Column:
     """A document's part of ``parts``, by the checksum of its id; the same in every run."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
