@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, decontaminate, pseudonyms, simhash, toxicity
+from riskframe.llm import bpe, decontaminate, pseudonyms, repetition, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -68,3 +68,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.group_near_duplicates(read(spark, folder, "documents"), shingle_words=4, max_bits=4)
     as_text = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", as_text.alias("fingerprint"), "component_id")
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts of every document, and whether it passes the quality rules."""
+    measured = repetition.add_repetition(read(spark, folder, "documents"), keep=["doc_id"])
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return measured.select("doc_id", *counts, "base_failed", "kept", "covered", "line_coverage")
