@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, decontaminate, pseudonyms, repetition, simhash, toxicity
+from riskframe.llm import bpe, decontaminate, language, pseudonyms, repetition, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -50,6 +50,20 @@ def remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, by a model that never saw a quarter of them."""
+    docs = read(spark, folder, "documents")
+    model = language.learn_languages(docs.where(remainder(4) != 2))
+    labelled = language.add_language(docs, model, keep=["doc_id"])
+    return labelled.select(
+        "doc_id",
+        F.coalesce(remainder(4) == 2, F.lit(False)).alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_share").alias("score"),
+        "language_spans",
+    )
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of a fifth of them."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import WORD_BYTES, Texts, add_text_columns, span_hashes
-from riskframe.llm.recurrent import GRAM_SLOTS, Adam, Network, sigmoid, word_features
+from riskframe.llm.learning import Adam, character_grams
+from riskframe.llm.recurrent import GRAM_SIZES, GRAM_SLOTS, Network, sigmoid
 
 # Words of a window, and how far the next one starts; each word is in two windows.
 WINDOW = 32
@@ -44,7 +45,8 @@ class Windows:
             span_hashes(data, starts, ends), return_index=True, return_inverse=True
         )
         if len(hashes):
-            grams, begins = word_features(data, starts[example], ends[example])
+            words = starts[example], ends[example]
+            grams, begins = character_grams(data, *words, GRAM_SIZES, GRAM_SLOTS)
             self.features = hashes, grams, begins
         counts = np.diff(first)
         windows = np.where(counts > 0, 1 + -(-np.maximum(counts - WINDOW, 0) // STRIDE), 0)
