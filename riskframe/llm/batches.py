@@ -17,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # Bytes of text in one slice. A longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
 
+# The name under which a text is sent that isn't returned.
+OWN_TEXT = "text to read"
+
 # Spans hashed at a time.
 SPAN_BLOCK = 1 << 17
 
@@ -146,17 +149,31 @@ def add_text_columns(
     schema = T.StructType([*(docs.schema[c] for c in kept), *added])
     types = to_arrow_schema(added).types
 
+    # A text that is returned anyway isn't sent twice.
+    source = text if text in kept and docs.schema[text].dataType == T.StringType() else OWN_TEXT
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for part in slices(batch, "own text"):
+            for part in slices(batch, source):
+                values = compute(Texts(part.column(source)))
                 columns = [part.column(c) for c in kept]
-                values = compute(Texts(part.column("own text")))
                 columns += [pa.array(made, kind) for made, kind in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    own = docs[f"`{text}`"].cast("string").alias("own text")
-    return docs.select(own, *(docs[f"`{c}`"] for c in kept)).mapInArrow(run, schema)
+    sent = [docs[f"`{c}`"] for c in kept]
+    if source == OWN_TEXT:
+        sent.append(docs[f"`{text}`"].cast("string").alias(OWN_TEXT))
+    return docs.select(*sent).mapInArrow(run, schema)
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with names that no operator adds, and the new name of each column.
+
+    For operators that return the columns of ``docs`` as they were, whatever their names.
+    """
+    names = {c: f"column {i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import WORD_BYTES, Texts, add_text_columns, span_hashes, window_hashes
+from riskframe.llm.batches import (
+    WORD_BYTES,
+    Texts,
+    add_text_columns,
+    numbered,
+    span_hashes,
+    window_hashes,
+)
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -195,3 +202,11 @@ def add_leaks(
         found.append(name)
     together = F.concat(*(out[f"`{name}`"] for name in found))
     return out.select(*(out[f"`{c}`"] for c in kept), together.alias("leaks"))
+
+
+def drop_leaky(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold an item of ``benchmark``; all columns stay as
+    they are."""
+    own, names = numbered(docs)
+    kept = add_leaks(own, benchmark, names[text]).where(F.size("leaks") == 0)
+    return kept.select(*names.values()).toDF(*docs.columns)

@@ -39,10 +39,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 KEY_SETTING = "spark.riskframe.pseudonyms.key"
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get(KEY_SETTING, "trial")
+
+
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms, and where they stand."""
-    key = spark.conf.get(KEY_SETTING, "trial")
-    return pseudonyms.pseudonymise(read(spark, folder, "documents"), key, keep=["doc_id", "text"])
+    docs = read(spark, folder, "documents")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark), keep=["doc_id", "text"])
 
 
 def remainder(parts: int) -> Column:
@@ -64,11 +68,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """Learned from the labels of four fifths of all documents."""
+    return toxicity.learn_toxicity(docs, read(spark, folder, "labels").where(remainder(5) != 0))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of a fifth of them."""
-    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-    model = toxicity.learn_toxicity(docs, labels.where(remainder(5) != 0))
-    scored = toxicity.add_toxicity(docs, model, keep=["doc_id"])
+    docs = read(spark, folder, "documents")
+    scored = toxicity.add_toxicity(docs, toxicity_model(spark, docs, folder), keep=["doc_id"])
     return scored.select(
         "doc_id",
         F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"),

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskframe.llm.batches import LOWER, WHITE_SPACE, Texts, add_text_columns
+from riskframe.llm.batches import LOWER, WHITE_SPACE, Texts, add_text_columns, numbered
 from riskframe.operators.graph import connected_components
 from riskframe.session import materialize
 
@@ -231,6 +231,24 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, count: int | No
     return shards.groupBy("leaf").applyInArrow(search, "a bigint, b bigint")
 
 
+def group_fingerprints(prints: DataFrame, max_bits: int, doc_id: str) -> DataFrame:
+    """For each ``fingerprint`` of ``prints``: ``component_id``, the smallest ``doc_id`` of
+    its group, and ``first``, whether it is the one fingerprint that stands for the group:
+    that of the smallest id."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("lowest"))
+    distinct = materialize(distinct, "distinct-fingerprints")
+    groups = connected_components(similar_fingerprints(distinct, max_bits))
+    joined = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
+    root = F.coalesce("component", "fingerprint")
+    rooted = materialize(joined.select("fingerprint", "lowest", root.alias("root")), "rooted")
+    order = F.struct(F.col("lowest").isNull(), "lowest", "fingerprint")
+    leaders = rooted.groupBy("root").agg(F.min(order).alias("leader"))
+    first = F.col("fingerprint") == F.col("leader.fingerprint")
+    out = rooted.join(leaders, "root")
+    out = out.select("fingerprint", F.col("leader.lowest").alias("component_id"), first.alias("first"))
+    return materialize(out, "components")
+
+
 def group_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 4,
@@ -246,12 +264,24 @@ def group_near_duplicates(
     smallest; a group of them alone has a null ``component_id``.
     """
     prints = materialize(add_fingerprints(docs, shingle_words, text, [doc_id]), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("lowest"))
-    distinct = materialize(distinct, "distinct-fingerprints")
-    groups = connected_components(similar_fingerprints(distinct, max_bits))
-    joined = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
-    root = F.coalesce("component", "fingerprint")
-    rooted = materialize(joined.select("fingerprint", "lowest", root.alias("root")), "rooted")
-    lowest = rooted.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    of_print = materialize(rooted.join(lowest, "root").select("fingerprint", "component_id"), "components")
-    return prints.join(of_print, "fingerprint").select(doc_id, "fingerprint", "component_id")
+    groups = group_fingerprints(prints, max_bits, doc_id)
+    return prints.join(groups, "fingerprint").select(doc_id, "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_bits: int = 4,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: that of the smallest ``doc_id``.
+
+    Of rows with that id and the same fingerprint one is kept; all columns stay as they are.
+    """
+    own, names = numbered(docs)
+    prints = materialize(add_fingerprints(own, shingle_words, names[text]), "fingerprints")
+    groups = group_fingerprints(prints, max_bits, names[doc_id]).where("first")
+    same_id = F.col(names[doc_id]).eqNullSafe(F.col("component_id"))
+    kept = prints.join(groups, "fingerprint").where(same_id).dropDuplicates(["fingerprint"])
+    return kept.select(*names.values()).toDF(*docs.columns)

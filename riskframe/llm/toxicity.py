@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import WORD_BYTES, Texts, add_text_columns, span_hashes
+from riskframe.llm.batches import WORD_BYTES, Texts, add_text_columns, numbered, span_hashes
 from riskframe.llm.learning import Adam, character_grams
 from riskframe.llm.recurrent import GRAM_SIZES, GRAM_SLOTS, Network, sigmoid
 
@@ -187,3 +187,10 @@ def add_toxicity(
         return lambda texts: [model.score(texts)]
 
     return add_text_columns(docs, prepare, "toxicity double", text, keep)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """``docs`` without the rows that count as toxic; all columns stay as they are."""
+    own, names = numbered(docs)
+    kept = add_toxicity(own, model, names[text]).where("toxicity < 0.5")
+    return kept.select(*names.values()).toDF(*docs.columns)
