@@ -20,6 +20,9 @@ SLICE_BYTES = 2 << 20
 # The name under which a text is sent that isn't returned.
 OWN_TEXT = "text to read"
 
+# Rows that are handled as Python values at a time.
+ROWS = 256
+
 # Spans hashed at a time.
 SPAN_BLOCK = 1 << 17
 
@@ -167,6 +170,27 @@ def add_text_columns(
     return docs.select(*sent).mapInArrow(run, schema)
 
 
+def add_columns(rows: DataFrame, sources: Sequence[str], compute: Callable[..., tuple], fields: str) -> DataFrame:
+    """``rows`` with new columns ``fields``: ``compute`` gets a row's values of ``sources``
+    and returns a value for each field."""
+    added = T.StructType.fromDDL(fields)
+    kept = [c for c in rows.columns if c not in added.names]
+    schema = T.StructType([*(rows.schema[c] for c in kept), *added])
+    types = to_arrow_schema(added).types
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                values = zip(*(part.column(c).to_pylist() for c in sources), strict=True)
+                made = zip(*(compute(*own) for own in values), strict=True)
+                columns = [part.column(c) for c in kept]
+                columns += [pa.array(own, kind) for own, kind in zip(made, types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with names that no operator adds, and the new name of each column.
 

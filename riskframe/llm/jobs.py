@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, decontaminate, language, pseudonyms, repetition, simhash, toxicity
+from riskframe.llm import bpe, chat, decontaminate, language, pseudonyms, repetition, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -97,3 +97,22 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     measured = repetition.add_repetition(read(spark, folder, "documents"), keep=["doc_id"])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return measured.select("doc_id", *counts, "base_failed", "kept", "covered", "line_coverage")
+
+
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Digests of every chat in a log of ``events``, taken from its formatted text.
+
+    ``turns_sha256`` covers role and text of every turn, ``loss_sha256`` the texts that a
+    model learns to write.
+    """
+    formatted = chat.format_chats(chat.fold_events(events))
+    turns = F.transform("messages", lambda m: F.concat(m["role"], F.lit("\n"), m["text"], F.lit("\n")))
+    learned = F.array_join("learned", "")
+    return chat.read_chats(formatted).select(
+        "conv_id",
+        F.size("messages").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("bigint").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
