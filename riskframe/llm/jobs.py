@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, chat, decontaminate, language, pseudonyms, repetition, simhash, toxicity
+from riskframe.llm import bpe, chat, decontaminate, language, licenses, pseudonyms, repetition, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,6 +54,11 @@ def remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence that a document is or names, and which part of the document does."""
+    return licenses.find_licenses(read(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Main language of every document, by a model that never saw a quarter of them."""
     docs = read(spark, folder, "documents")
