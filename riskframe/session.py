@@ -1,13 +1,13 @@
-"""Session-level helpers: time zone, shared work folders and result rounding."""
+"""Session-level helpers: time zone and shared work folders."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. All of them are runtime SQL settings, so they can
 # be applied to a session that someone else built.
@@ -16,6 +16,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Rows that are sent to Python at once; long texts make them large.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
@@ -28,24 +30,24 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir`` (or an already set SparkContext
-    checkpoint folder). Only when neither is set, as in a local test session,
-    a fresh local folder is created and registered as the checkpoint folder.
+    A local session without the setting gets a new local folder. Elsewhere that
+    would scatter files over the executors' own disks, so it is an error.
     """
+    root = spark.conf.get("spark.checkpoint.dir", None)
     try:
-        sc = spark.sparkContext
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) only have the setting.
-        sc = None
-    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
+        context = spark.sparkContext
+    except PySparkException:
+        # Spark Connect sessions have settings only.
+        context = None
+    root = root or (context.getCheckpointDir() if context else None)
     if not root:
+        if not context or not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="riskframe-checkpoints-")
-        if sc:
-            sc.setCheckpointDir(root)
-    elif sc and not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+    if context and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -66,25 +68,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = f"{run_folder(spark, name)}/table"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-# Report rounding: doubles are shown with 6 decimals. A tiny offset moves values
-# that sit exactly on a rounding boundary (common for means of cent amounts)
-# off it, so engines that sum in a different order still round alike.
-REPORT_DECIMALS = 6
-REPORT_OFFSET = 1e-9
-
-
-def report_value(c: Column) -> Column:
-    return F.round(c + F.lit(REPORT_OFFSET), REPORT_DECIMALS)
-
-
-def round_doubles(df: DataFrame) -> DataFrame:
-    """Round every double column of ``df`` for reporting; other columns pass."""
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.DoubleType):
-            cols.append(report_value(F.col(field.name)).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
