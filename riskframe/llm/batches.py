@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskframe.session import configure
+
 # Bytes of text in one slice. A longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
 
@@ -147,6 +149,7 @@ def add_text_columns(
     SQL). ``keep`` names the columns of ``docs`` to return, by default all. A new
     column replaces one of the same name. A null text counts as empty.
     """
+    configure(docs.sparkSession)
     added = T.StructType.fromDDL(fields)
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
     schema = T.StructType([*(docs.schema[c] for c in kept), *added])

@@ -224,7 +224,10 @@ def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text")
     rows = []
     for name in sorted(names):
         own = ranked.where(F.col("label") == name)
-        rows += own.dropDuplicates(["order"]).orderBy("order").limit(SAMPLE_PER_LANGUAGE).collect()
+        # Where the sample ends is found by hashes alone, so that only its texts are moved.
+        first = own.select("order").distinct().orderBy("order").limit(SAMPLE_PER_LANGUAGE)
+        last = first.agg(F.max("order").alias("last")).first()["last"]
+        rows += own.where(F.col("order") <= last).dropDuplicates(["order"]).orderBy("order").collect()
     return train([row["text"] for row in rows], [row["label"] for row in rows])
 
 
