@@ -44,6 +44,11 @@ def keyed(tx: DataFrame) -> DataFrame:
     return tx.where(F.col("id_user").isNotNull())
 
 
+def exact_sum(amount: str) -> Column:
+    """The sum as a double that doesn't depend on the order of the rows."""
+    return F.sum(F.col(amount).try_cast("decimal(28,10)")).cast("double")
+
+
 def attempt_aggregates() -> dict[str, Column]:
     """Per-user aggregates that combine map-side (no per-group buffers)."""
     aggs = {
@@ -57,11 +62,11 @@ def attempt_aggregates() -> dict[str, Column]:
         {
             "country_CP_missmatch_coef": rate(differs("card_country", "payment_country")),
             "tx_type_card_init_rate": rate(equals("transaction_type", "card_init")),
-            "amount_mean": F.avg("amount"),
+            "amount_mean": F.try_divide(exact_sum("amount"), F.count("amount")),
             "amount_std": F.coalesce(F.stddev_samp("amount"), F.lit(0.0)),
             "amount_max": F.max("amount"),
             "amount_min": F.min("amount"),
-            "amount_sum": F.coalesce(F.sum("amount"), F.lit(0.0)),
+            "amount_sum": F.coalesce(exact_sum("amount"), F.lit(0.0)),
             "first_tx_us": F.min(epoch_micros("timestamp_tr")),
         }
     )
@@ -180,24 +185,29 @@ def seconds_between(later_us: Column, earlier_us: Column) -> Column:
     return (later_us - earlier_us) / F.lit(float(MICROS_PER_SECOND))
 
 
-# Relative standard error of the distinct-count sketches: 2% keeps the 10%
-# bound more than four standard errors away, and small counts are near exact
-# because the sketch counts linearly while it is sparse.
-SKETCH_RSD = 0.02
+# Binary logarithm of the sketch size. Below about an eighth of its 4096 slots a sketch
+# holds the values' hashes themselves, so small counts are exact; its standard error
+# beyond is under 2%.
+SKETCH_SIZE = 12
 # Rank accuracy of the approximate median: the rank error is at most 1/10000
 # of a user's values.
 MEDIAN_ACCURACY = 10000
 
 
-def approx_distinct(tx: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """HyperLogLog++ estimates of distinct cards and holder names per user.
+def approx_distinct(tx: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """HyperLogLog estimates of distinct cards and holder names per user.
 
     Sketches merge map-side, so a user with billions of attempts costs one
     fixed-size sketch per task.
     """
-    return keyed(tx).groupBy("id_user").agg(
-        F.approx_count_distinct("card_mask_hash", rsd).alias("approx_cards"),
-        F.approx_count_distinct("card_holder", rsd).alias("approx_holders"),
+    sketches = keyed(tx).groupBy("id_user").agg(
+        F.hll_sketch_agg("card_mask_hash", size).alias("cards"),
+        F.hll_sketch_agg("card_holder", size).alias("holders"),
+    )
+    return sketches.select(
+        "id_user",
+        F.coalesce(F.hll_sketch_estimate("cards"), F.lit(0)).alias("approx_cards"),
+        F.coalesce(F.hll_sketch_estimate("holders"), F.lit(0)).alias("approx_holders"),
     )
 
 

@@ -9,7 +9,6 @@ from riskframe import schemas
 from riskframe.functions import is_bad_time_text, parse_timestamp
 from riskframe.operators.stats import mismatch_flags
 from riskframe.operators.windows import user_time_positions
-from riskframe.sources.tables import distinct_users
 
 USER_ATTRIBUTES = ["timestamp_reg", "email", "gender", "reg_country", "traffic_type", "is_fraud"]
 
@@ -29,7 +28,9 @@ def enrich_transactions(users: DataFrame, tx: DataFrame) -> DataFrame:
 
 def geo_mismatch_flags(users: DataFrame, tx: DataFrame) -> DataFrame:
     """Per attempt, whether card, payment and registration countries differ."""
-    reg = distinct_users(users, "reg_country")
+    # Grouped by both columns, the users get a shuffle of their own for the join, which
+    # lets adaptive execution split the attempts of a busy user.
+    reg = users.where("id_user IS NOT NULL").select("id_user", "reg_country").distinct()
     joined = tx.select("tx_seq", "id_user", "card_country", "payment_country").join(
         reg, "id_user", "left"
     )
@@ -39,13 +40,12 @@ def geo_mismatch_flags(users: DataFrame, tx: DataFrame) -> DataFrame:
 
 def orphan_transactions(users: DataFrame, tx: DataFrame) -> DataFrame:
     """Attempts with a null user id or one that names no known user."""
-    known = distinct_users(users)
     null_ids = tx.where(F.col("id_user").isNull()).select(
         "tx_seq", "id_user", F.lit("null_id").alias("reason")
     )
     unknown = (
         tx.where(F.col("id_user").isNotNull())
-        .join(known, "id_user", "left_anti")
+        .join(users.select("id_user"), "id_user", "left_anti")
         .select("tx_seq", "id_user", F.lit("unknown_user").alias("reason"))
     )
     return null_ids.unionByName(unknown)

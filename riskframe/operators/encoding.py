@@ -2,9 +2,7 @@
 
 The fitted state is a small long table ``(feature, category, mean, n)`` plus a
 ``_global_mean`` row that serves as the prior for unseen or missing
-categories. Applying it is one left join per encoded column. The table is
-broadcast only after its row count has been checked; larger tables use a
-shuffle join, where adaptive execution splits skewed categories.
+categories. Applying it is one left join per encoded column.
 """
 
 from __future__ import annotations
@@ -27,9 +25,6 @@ ENCODER_SCHEMA = T.StructType(
     ]
 )
 
-# Encoder tables up to this many rows per feature are broadcast to the join.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 @dataclass
 class TargetEncoding:
@@ -86,9 +81,8 @@ def fit_target_encoding(
 def apply_target_encoding(frame: DataFrame, encoding: TargetEncoding) -> DataFrame:
     """Add one ``*_te`` column per encoded feature, falling back to the prior.
 
-    Each feature joins its own slice of the encoder table. A slice is broadcast
-    when its checked row count is below ``BROADCAST_MAX_ROWS``; a larger slice
-    uses a shuffle join, where adaptive execution splits skewed categories.
+    Each feature joins its own slice of the encoder table. Spark broadcasts a slice
+    whose bytes are below its threshold and shuffles a larger one.
     """
     out = frame
     for name, src in encoding.columns.items():
@@ -96,8 +90,6 @@ def apply_target_encoding(frame: DataFrame, encoding: TargetEncoding) -> DataFra
         lookup = encoding.table.where(F.col("feature") == name).select(
             F.col("category").alias(key), F.col("mean").alias(mean)
         )
-        if encoding.sizes.get(name, 0) <= BROADCAST_MAX_ROWS:
-            lookup = F.broadcast(lookup)
         out = out.join(lookup, out[src] == lookup[key], "left")
         out = out.withColumn(name, F.coalesce(F.col(mean), F.lit(encoding.prior))).drop(key, mean)
     return out

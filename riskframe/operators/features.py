@@ -10,6 +10,7 @@ from riskframe import schemas
 from riskframe.functions import email_local_part, gender_flag, holder_in_local_part
 from riskframe.operators.encoding import TargetEncoding, apply_target_encoding, fit_target_encoding
 from riskframe.operators.users import attempt_profile, fill_unknown, main_values
+from riskframe.session import materialize
 
 
 def feature_base(users: DataFrame, tx: DataFrame) -> DataFrame:
@@ -59,14 +60,16 @@ def build_feature_table(
     """Id, optional label and the 33 features, plus the encoding used.
 
     Without ``encoding`` the encodings are fitted on these users (labelled
-    data). With one, as for a test split, they are only applied. The table
-    itself is one lazy plan over the inputs.
+    data), from the same table that they are then applied to. With one, as for
+    a test split, they are only applied.
     """
+    base = feature_base(users, tx)
     if encoding is None:
         if label is None:
             raise ValueError("fitting encodings needs a label column")
-        encoding = fit_encoding(users, tx, label)
-    return encode_features(feature_base(users, tx), encoding, label), encoding
+        base = materialize(base, "feature-base")
+        encoding = fit_target_encoding(base, label)
+    return encode_features(base, encoding, label), encoding
 
 
 def encode_features(base: DataFrame, encoding: TargetEncoding, label: str | None = "is_fraud") -> DataFrame:

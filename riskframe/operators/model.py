@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.operators.ranks import totals_below
 from riskframe.session import checkpoint_root
 
 # Classifier settings of the fraud model: learning rate 0.05, trees of depth 5
@@ -27,6 +28,7 @@ GBT_PARAMS = {
 }
 FULL_ROUNDS = 400
 SPLIT_BUCKETS = 1024
+ROWS_PER_PARTITION = 50_000
 
 
 def stratified_split(
@@ -92,10 +94,17 @@ def train_classifier(
     rounds: int = FULL_ROUNDS,
     **params,
 ) -> GBTClassificationModel:
-    """Fit gradient-boosted trees on ``features`` of ``table``."""
+    """Fit gradient-boosted trees on ``features`` of ``table``.
+
+    Trees sample rows by their place, so the rows are first put in an order that
+    depends on the data alone: the same table gives the same trees, however it
+    was partitioned.
+    """
     checkpoint_root(table.sparkSession)
     settings = {**GBT_PARAMS, **params}
-    assembled = assemble(table, features).select("features", F.col(label).cast("double").alias("label"))
+    parts = 1 + table.count() // ROWS_PER_PARTITION
+    placed = table.repartition(parts, *features, label).sortWithinPartitions(*features, label)
+    assembled = assemble(placed, features).select("features", F.col(label).cast("double").alias("label"))
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", maxIter=rounds, checkpointInterval=10, **settings
     )
@@ -133,43 +142,18 @@ def top_features(spark: SparkSession, model: GBTClassificationModel, names: list
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "feature", "importance")
 
 
-def roc_auc(scored: DataFrame, score: str, label: str = "is_fraud", buckets: int = 4096) -> DataFrame:
+def roc_auc(scored: DataFrame, score: str, label: str = "is_fraud") -> DataFrame:
     """Exact ROC AUC with ties counting half: ``n_pos, n_neg, auc`` in one row.
 
-    Rows are first counted per distinct score. Scores are mapped to buckets by
-    their position between the minimum and the maximum; the negatives below a
-    score are the bucket's offset plus a running count inside the bucket.
+    Rows are first counted per distinct score; each positive then wins over the
+    negatives with a smaller one.
     """
     per_score = scored.groupBy(score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    bounds = per_score.agg(F.min(score).alias("lo"), F.max(score).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None or hi is None or hi <= lo:
-        bucket = F.lit(0)
-    else:
-        bucket = F.floor((F.col(score) - F.lit(lo)) / F.lit(hi - lo) * (buckets - 1)).cast("int")
-    per_score = per_score.withColumn("bucket", bucket)
-    inside = per_score.withColumn(
-        "neg_before",
-        F.coalesce(
-            F.sum("neg").over(
-                Window.partitionBy("bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    offsets = per_score.groupBy("bucket").agg(F.sum("neg").alias("neg_bucket"))
-    offsets = offsets.select(
-        "bucket",
-        F.coalesce(
-            F.sum("neg_bucket").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("offset"),
-    )
-    pairs = inside.join(offsets, "bucket").select(
-        "pos", "neg", (F.col("pos") * (F.col("offset") + F.col("neg_before") + 0.5 * F.col("neg"))).alias("won")
-    )
+    ranked = totals_below(per_score.withColumn("all", F.lit(0)), "all", score, ["neg"])
+    won = F.col("pos") * (F.col("below_neg") + 0.5 * F.col("neg"))
+    pairs = ranked.select("pos", "neg", won.alias("won"))
     total = pairs.agg(
         F.sum("pos").cast("long").alias("n_pos"),
         F.sum("neg").cast("long").alias("n_neg"),
@@ -205,3 +189,31 @@ def prior_threshold(scores: DataFrame, score: str, positive_share: float, accura
     q = min(max(1.0 - positive_share, 0.0), 1.0)
     row = scores.agg(F.percentile_approx(score, q, accuracy).alias("t")).first()
     return float(row["t"]) if row and row["t"] is not None else 0.5
+
+
+def review_tradeoff(scored: DataFrame, score: str = "p_fraud", label: str = "is_fraud") -> DataFrame:
+    """Users flagged rightly and wrongly at each threshold from 1 to 99 per cent.
+
+    Users are first counted by the highest threshold that flags them.
+    """
+    percents = F.sequence(F.lit(1), F.lit(99))
+    highest = F.size(F.filter(percents, lambda p: F.col(score) >= p / F.lit(100.0)))
+    counts = scored.groupBy(highest.alias("highest")).agg(
+        F.count_if(F.col(label) == 1).alias("tp"), F.count_if(F.col(label) == 0).alias("fp")
+    )
+    # A threshold of 0 stands for all users.
+    reached = counts.select(F.explode(F.sequence(F.lit(0), "highest")).alias("threshold_pct"), "tp", "fp")
+    flagged = reached.groupBy("threshold_pct").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
+    fraud = flagged.where("threshold_pct = 0").select(F.col("tp").alias("fraud"), F.lit(1).alias("one"))
+    steps = scored.sparkSession.range(1, 100).select(F.col("id").cast("int").alias("threshold_pct"), F.lit(1).alias("one"))
+    out = steps.join(flagged, "threshold_pct", "left").join(F.broadcast(fraud), "one", "left").fillna(0)
+    fn = F.col("fraud") - F.col("tp")
+    return out.select(
+        "threshold_pct",
+        "tp",
+        "fp",
+        fn.alias("fn"),
+        F.try_divide("tp", F.col("tp") + F.col("fp")).alias("precision"),
+        F.try_divide("tp", "fraud").alias("recall"),
+        F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + fn).alias("f1"),
+    )

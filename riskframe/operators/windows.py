@@ -273,6 +273,16 @@ def previous_values(
     return with_prev.unionByName(without)
 
 
+def running_counts(
+    rows: DataFrame, count: str, name: str, bucket_micros: int = DEFAULT_BUCKET_MICROS
+) -> DataFrame:
+    """``rows`` with ``name``: the sum of ``count`` over the user's rows up to this one, by
+    (time, tx_seq). All rows have a user and a time."""
+    events = rows.withColumns({"at": epoch_micros("timestamp_tr"), "kind": F.lit(0)})
+    located = _with_offsets(events.withColumn("b", _bucket("at", bucket_micros)), [count])
+    return located.select(*rows.columns, F.col(f"cum_{count}").alias(name))
+
+
 def user_time_positions(tx: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """``tx_seq, id_user, timestamp_tr`` and the 1-based position ``pos`` of each
     attempt within its user, by (time, tx_seq).

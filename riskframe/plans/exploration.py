@@ -9,7 +9,7 @@ from riskframe.operators import attempts as ops
 from riskframe.operators import stats
 from riskframe.operators.windows import rolling_amounts, rolling_with_previous
 from riskframe.plans import inputs
-from riskframe.session import round_doubles, run_folder
+from riskframe.sources.published import new_output, publish
 
 PREVIOUS_MEANS = {"avg_1d": "avg_prev_1d", "avg_7d": "avg_prev_7d"}
 ROLLING_TABLE_COLUMNS = [
@@ -20,7 +20,7 @@ ROLLING_TABLE_COLUMNS = [
 
 def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
     rolled = rolling_amounts(inputs.attempts(spark, folder))
-    return round_doubles(rolled.select("tx_seq", "avg_1d", "avg_7d", "avg_30d"))
+    return rolled.select("tx_seq", "avg_1d", "avg_7d", "avg_30d")
 
 
 def rolling_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,12 +30,12 @@ def rolling_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def previous_rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
     rolled = rolling_with_previous(inputs.attempts(spark, folder), PREVIOUS_MEANS, {"1d": 1, "7d": 7})
-    return round_doubles(rolled.select("tx_seq", "avg_prev_1d", "avg_prev_7d"))
+    return rolled.select("tx_seq", "avg_prev_1d", "avg_prev_7d")
 
 
 def rolling_amount_table(spark: SparkSession, folder: str) -> DataFrame:
     rolled = rolling_with_previous(inputs.attempts(spark, folder), PREVIOUS_MEANS)
-    return round_doubles(rolled.select(*ROLLING_TABLE_COLUMNS))
+    return rolled.select(*ROLLING_TABLE_COLUMNS)
 
 
 def sort_by_user_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +48,15 @@ def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the quarantined attempts to their own table and returns them."""
-    _, quarantined = ops.split_bad_times(inputs.raw_attempts(spark, folder))
-    path = f"{run_folder(spark, 'quarantine')}/bad_times"
-    quarantined.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Publishes the attempts with bad times as one table and the others, parsed, as
+    another; returns the quarantined ones."""
+    passed, quarantined = ops.split_bad_times(inputs.raw_attempts(spark, folder))
+    paths = {}
+    for name, table in {"bad_times": quarantined, "timed_transactions": passed}.items():
+        paths[name] = new_output(spark, name)
+        table.write.parquet(paths[name])
+        publish(spark, name, paths[name], folder)
+    return spark.read.parquet(paths["bad_times"])
 
 
 def load_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,12 +81,12 @@ def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_fraud_segments(spark: SparkSession, folder: str) -> DataFrame:
     segments = stats.geo_fraud_segments(inputs.raw_users(spark, folder), inputs.raw_attempts(spark, folder))
-    return round_doubles(segments)
+    return segments
 
 
 def top_geo_segments(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     segments = stats.geo_fraud_segments(inputs.raw_users(spark, folder), inputs.raw_attempts(spark, folder))
-    return round_doubles(stats.top_segments(segments, k))
+    return stats.top_segments(segments, k)
 
 
 def crosstab(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,5 +94,5 @@ def crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chi_square(spark: SparkSession, folder: str) -> DataFrame:
-    return round_doubles(stats.chi_square(stats.crosstab(inputs.raw_users(spark, folder))))
+    return stats.chi_square(stats.crosstab(inputs.raw_users(spark, folder)))
 

@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the exploration jobs."""
 
-from riskframe.plans.features_sql import TRAIN_TX, TRAIN_USERS, _r
+from riskframe.plans.features_sql import TRAIN_TX, TRAIN_USERS
 
 
 def _rolling_select(windows: list[int]) -> str:
@@ -30,20 +30,20 @@ prev AS (
   FROM rolled WHERE id_user IS NOT NULL AND ts IS NOT NULL)"""
 
 ROLLING_MEAN = f"""WITH {TRAIN_TX}, {ROLLED}
-SELECT tx_seq, {_r("avg_1d")} AS avg_1d, {_r("avg_7d")} AS avg_7d, {_r("avg_30d")} AS avg_30d FROM rolled"""
+SELECT tx_seq, avg_1d AS avg_1d, avg_7d AS avg_7d, avg_30d AS avg_30d FROM rolled"""
 
 ROLLING_COUNT = f"""WITH {TRAIN_TX}, {ROLLED}
 SELECT tx_seq, cnt_1d, cnt_7d, cnt_30d FROM rolled"""
 
 PREVIOUS_ROLLING_MEAN = f"""WITH {TRAIN_TX}, {ROLLED}
-SELECT r.tx_seq, {_r("p.avg_prev_1d")} AS avg_prev_1d, {_r("p.avg_prev_7d")} AS avg_prev_7d
+SELECT r.tx_seq, p.avg_prev_1d AS avg_prev_1d, p.avg_prev_7d AS avg_prev_7d
 FROM rolled r LEFT JOIN prev p USING (tx_seq)"""
 
 ROLLING_AMOUNT_TABLE = f"""WITH {TRAIN_TX}, {ROLLED}
-SELECT r.tx_seq, r.id_user, r.ts AS timestamp_tr, {_r("r.amount")} AS amount,
-  {_r("r.avg_1d")} AS avg_1d, {_r("r.avg_7d")} AS avg_7d, {_r("r.avg_30d")} AS avg_30d,
+SELECT r.tx_seq, r.id_user, r.ts AS timestamp_tr, r.amount AS amount,
+  r.avg_1d AS avg_1d, r.avg_7d AS avg_7d, r.avg_30d AS avg_30d,
   r.cnt_1d, r.cnt_7d, r.cnt_30d,
-  {_r("p.avg_prev_1d")} AS avg_prev_1d, {_r("p.avg_prev_7d")} AS avg_prev_7d
+  p.avg_prev_1d AS avg_prev_1d, p.avg_prev_7d AS avg_prev_7d
 FROM rolled r LEFT JOIN prev p USING (tx_seq)"""
 
 SORT_BY_USER_TIME = f"""WITH {TRAIN_TX}
@@ -94,11 +94,11 @@ _SEGMENTS = """segments AS (
   GROUP BY 1, 2, 3)"""
 
 GEO_FRAUD_SEGMENTS = f"""WITH {_SEGMENTS}
-SELECT mismatch_card_reg, mismatch_pay_reg, mismatch_card_pay, cnt, {_r("fraud_rate")} AS fraud_rate FROM segments"""
+SELECT mismatch_card_reg, mismatch_pay_reg, mismatch_card_pay, cnt, fraud_rate AS fraud_rate FROM segments"""
 
 TOP_GEO_SEGMENTS = f"""WITH {_SEGMENTS}
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, mismatch_card_reg, mismatch_pay_reg, mismatch_card_pay) AS INTEGER) AS rank,
-  mismatch_card_reg, mismatch_pay_reg, mismatch_card_pay, cnt, {_r("fraud_rate")} AS fraud_rate
+  mismatch_card_reg, mismatch_pay_reg, mismatch_card_pay, cnt, fraud_rate AS fraud_rate
 FROM segments ORDER BY rank LIMIT 10"""
 
 _CROSSTAB = """cells AS (
@@ -126,5 +126,5 @@ grid AS (
   JOIN cols ON cols.feature = s.feature AND cols.is_fraud = l.is_fraud
   LEFT JOIN ct ON ct.feature = s.feature AND ct.category = cats.category)
 SELECT feature, any_value(n) AS n, any_value(r) AS n_categories, any_value(dof) AS dof,
-  {_r("CASE WHEN any_value(dof) = 0 THEN 0 ELSE sum(pow(CASE WHEN dof = 1 THEN greatest(abs(observed - expected) - 0.5, 0) ELSE abs(observed - expected) END, 2) / expected) END")} AS chi2
+  CASE WHEN any_value(dof) = 0 THEN 0 ELSE sum(pow(CASE WHEN dof = 1 THEN greatest(abs(observed - expected) - 0.5, 0) ELSE abs(observed - expected) END, 2) / expected) END AS chi2
 FROM grid GROUP BY feature"""

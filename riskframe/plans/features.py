@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from riskframe.functions import email_domain, email_local_part, normalize_name as clean_name
 from riskframe.operators import aggregates as agg
 from riskframe.operators import users as uf
-from riskframe.operators.encoding import apply_target_encoding
-from riskframe.operators.features import build_feature_table, encoding_frame, fit_encoding
 from riskframe.operators.windows import min_gap
 from riskframe.plans import inputs
-from riskframe.session import round_doubles
 from riskframe.sources.tables import distinct_users
 
 
@@ -29,15 +26,15 @@ def error_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fail_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return round_doubles(_totals(spark, folder).select("id_user", "fail_status_coefficient"))
+    return _totals(spark, folder).select("id_user", "fail_status_coefficient")
 
 
 def error_group_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return round_doubles(_totals(spark, folder).select("id_user", *agg.ERROR_RATES))
+    return _totals(spark, folder).select("id_user", *agg.ERROR_RATES)
 
 
 def card_init_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return round_doubles(_totals(spark, folder).select("id_user", "tx_type_card_init_rate"))
+    return _totals(spark, folder).select("id_user", "tx_type_card_init_rate")
 
 
 def country_mismatch_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +44,7 @@ def country_mismatch_rates(spark: SparkSession, folder: str) -> DataFrame:
     matches = agg.reg_country_matches(agg.value_counts(tx, ["card_country"]), users)
     joined = totals.join(matches, "id_user", "left")
     creg = 1.0 - F.coalesce(F.col("reg_matches"), F.lit(0)) / F.col("tx_count")
-    return round_doubles(
-        joined.select("id_user", "country_CP_missmatch_coef", creg.alias("country_CReg_missmatch"))
-    )
+    return joined.select("id_user", "country_CP_missmatch_coef", creg.alias("country_CReg_missmatch"))
 
 
 def _distinct(tx: DataFrame) -> DataFrame:
@@ -68,8 +63,7 @@ def amount_stats(spark: SparkSession, folder: str) -> DataFrame:
     stats = ["amount_mean", "amount_std", "amount_max", "amount_min", "amount_sum", "amount_range"]
     totals = agg.attempt_totals(tx).select("id_user", *stats)
     out = totals.join(agg.exact_median(tx), "id_user", "left")
-    return round_doubles(
-        out.select(
+    return out.select(
             "id_user",
             "amount_mean",
             "amount_std",
@@ -79,7 +73,6 @@ def amount_stats(spark: SparkSession, folder: str) -> DataFrame:
             "amount_sum",
             "amount_range",
         )
-    )
 
 
 def _main_values(tx: DataFrame) -> DataFrame:
@@ -101,24 +94,24 @@ def user_ratio_features(spark: SparkSession, folder: str) -> DataFrame:
     totals = agg.attempt_totals(tx).select("id_user", "tx_count", "error_any_count")
     joined = totals.join(_distinct(tx), "id_user", "left")
     ratios = agg.ratio_features()
-    return round_doubles(joined.select("id_user", *[v.alias(k) for k, v in ratios.items()]))
+    return joined.select("id_user", *[v.alias(k) for k, v in ratios.items()])
 
 
 def time_to_first_tx(spark: SparkSession, folder: str) -> DataFrame:
     users = inputs.users(spark, folder)
-    return round_doubles(uf.time_to_first_tx(users, inputs.attempts(spark, folder)))
+    return uf.time_to_first_tx(users, inputs.attempts(spark, folder))
 
 
 def min_tx_gap(spark: SparkSession, folder: str) -> DataFrame:
     tx = inputs.attempts(spark, folder)
     ids = agg.keyed(tx).select("id_user").distinct()
     out = ids.join(min_gap(tx), "id_user", "left").fillna(0.0, subset=["min_time_between_tx"])
-    return round_doubles(out)
+    return out
 
 
 def user_tx_features(spark: SparkSession, folder: str) -> DataFrame:
     users = inputs.users(spark, folder)
-    return round_doubles(uf.user_tx_features(users, inputs.attempts(spark, folder)))
+    return uf.user_tx_features(users, inputs.attempts(spark, folder))
 
 
 def fill_unknown(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,47 +150,6 @@ def registration_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return uf.registration_calendar(users)
 
 
-def _encoding(spark: SparkSession, folder: str):
-    return fit_encoding(inputs.users(spark, folder), inputs.attempts(spark, folder))
-
-
-def target_encode_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return round_doubles(_encoding(spark, folder).table)
-
-
-def target_encode_apply(spark: SparkSession, folder: str) -> DataFrame:
-    encoding = _encoding(spark, folder)
-    test_users = distinct_users(
-        inputs.users(spark, folder, "test"),
-        "timestamp_reg",
-        "email",
-        "gender",
-        "reg_country",
-        "traffic_type",
-        "domain",
-    )
-    frame = encoding_frame(test_users, inputs.attempts(spark, folder, "test"), label=None)
-    out = apply_target_encoding(frame, encoding)
-    return round_doubles(out.select("id_user", *encoding.columns))
-
-
-def train_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled feature table: id, label and the 33 features."""
-    table, _ = build_feature_table(inputs.users(spark, folder), inputs.attempts(spark, folder))
-    return round_doubles(table)
-
-
-def test_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The unlabelled test feature table, encoded with the training fit."""
-    encoding = _encoding(spark, folder)
-    table, _ = build_feature_table(
-        inputs.users(spark, folder, "test"), inputs.attempts(spark, folder, "test"), encoding, label=None
-    )
-    return round_doubles(table)
-
-
-
-
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return agg.approx_distinct(inputs.attempts(spark, folder))
 

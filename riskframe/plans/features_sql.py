@@ -3,8 +3,7 @@
 Each constant is a complete query over the input tables registered as views
 under their own names. Tests run them in DuckDB and compare with the Spark
 jobs. They are written independently of the Spark code: window ``lag`` for
-gaps, ``row_number`` for modes, plain joins for the mismatch rates. Doubles are
-rounded as the jobs round them: ``round(x + 1e-9, 6)``.
+gaps, ``row_number`` for modes, plain joins for the mismatch rates.
 """
 
 
@@ -40,10 +39,6 @@ def parsed_users(table: str, labelled: bool = True) -> str:
   FROM {table} GROUP BY id_user)"""
 
 
-def _r(expr: str) -> str:
-    return f"round(({expr}) + 1e-9, 6)"
-
-
 TRAIN_TX = parsed_attempts("train_transactions")
 TRAIN_USERS = parsed_users("train_users")
 
@@ -104,25 +99,25 @@ SELECT id_user, count(error_group) AS error_any_count,
 FROM tx WHERE id_user IS NOT NULL GROUP BY id_user"""
 
 FAIL_RATE = f"""WITH {TRAIN_TX}
-SELECT id_user, {_r("count(*) FILTER (WHERE status = 'fail') / count(*)")} AS fail_status_coefficient
+SELECT id_user, count(*) FILTER (WHERE status = 'fail') / count(*) AS fail_status_coefficient
 FROM tx WHERE id_user IS NOT NULL GROUP BY id_user"""
 
 ERROR_GROUP_RATES = f"""WITH {TRAIN_TX}
 SELECT id_user,
-  {_r("count(*) FILTER (WHERE error_group = 'fraud') / count(*)")} AS fraud_error_rate,
-  {_r("count(*) FILTER (WHERE error_group = 'antifraud') / count(*)")} AS error_antifraud_rate,
-  {_r("count(*) FILTER (WHERE error_group = '3ds error') / count(*)")} AS error_3ds_error_rate,
-  {_r("count(*) FILTER (WHERE error_group = 'card problem') / count(*)")} AS error_card_problem_rate
+  count(*) FILTER (WHERE error_group = 'fraud') / count(*) AS fraud_error_rate,
+  count(*) FILTER (WHERE error_group = 'antifraud') / count(*) AS error_antifraud_rate,
+  count(*) FILTER (WHERE error_group = '3ds error') / count(*) AS error_3ds_error_rate,
+  count(*) FILTER (WHERE error_group = 'card problem') / count(*) AS error_card_problem_rate
 FROM tx WHERE id_user IS NOT NULL GROUP BY id_user"""
 
 CARD_INIT_RATE = f"""WITH {TRAIN_TX}
-SELECT id_user, {_r("count(*) FILTER (WHERE transaction_type = 'card_init') / count(*)")} AS tx_type_card_init_rate
+SELECT id_user, count(*) FILTER (WHERE transaction_type = 'card_init') / count(*) AS tx_type_card_init_rate
 FROM tx WHERE id_user IS NOT NULL GROUP BY id_user"""
 
 COUNTRY_MISMATCH_RATES = f"""WITH {TRAIN_TX}, {TRAIN_USERS}
 SELECT t.id_user,
-  {_r("avg(CASE WHEN t.card_country = t.payment_country THEN 0 ELSE 1 END)")} AS country_CP_missmatch_coef,
-  {_r("avg(CASE WHEN t.card_country = u.reg_country THEN 0 ELSE 1 END)")} AS country_CReg_missmatch
+  avg(CASE WHEN t.card_country = t.payment_country THEN 0 ELSE 1 END) AS country_CP_missmatch_coef,
+  avg(CASE WHEN t.card_country = u.reg_country THEN 0 ELSE 1 END) AS country_CReg_missmatch
 FROM tx t LEFT JOIN u USING (id_user) WHERE t.id_user IS NOT NULL GROUP BY t.id_user"""
 
 DISTINCT_COUNTS = f"""WITH {TRAIN_TX}
@@ -136,10 +131,10 @@ SELECT id_user,
 FROM tx WHERE id_user IS NOT NULL GROUP BY id_user"""
 
 AMOUNT_STATS = f"""WITH {TRAIN_TX}
-SELECT id_user, {_r("avg(amount)")} AS amount_mean, {_r("coalesce(stddev_samp(amount), 0)")} AS amount_std,
-  {_r("max(amount)")} AS amount_max, {_r("min(amount)")} AS amount_min,
-  {_r("median(amount)")} AS amount_median, {_r("coalesce(sum(amount), 0)")} AS amount_sum,
-  {_r("max(amount) - min(amount)")} AS amount_range
+SELECT id_user, avg(amount) AS amount_mean, coalesce(stddev_samp(amount), 0) AS amount_std,
+  max(amount) AS amount_max, min(amount) AS amount_min,
+  median(amount) AS amount_median, coalesce(sum(amount), 0) AS amount_sum,
+  max(amount) - min(amount) AS amount_range
 FROM tx WHERE id_user IS NOT NULL GROUP BY id_user"""
 
 MAIN_CARD_HOLDER = f"""WITH {TRAIN_TX},
@@ -164,13 +159,13 @@ MIN_TX_GAP = f"""WITH {TRAIN_TX},
 gaps AS (
   SELECT id_user, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY id_user ORDER BY ts)) AS gap
   FROM tx WHERE id_user IS NOT NULL AND ts IS NOT NULL)
-SELECT i.id_user, {_r("coalesce(min(g.gap) / 1e6, 0)")} AS min_time_between_tx
+SELECT i.id_user, coalesce(min(g.gap) / 1e6, 0) AS min_time_between_tx
 FROM (SELECT DISTINCT id_user FROM tx WHERE id_user IS NOT NULL) i LEFT JOIN gaps g USING (id_user)
 GROUP BY i.id_user"""
 
 TIME_TO_FIRST_TX = f"""WITH {TRAIN_TX}, {TRAIN_USERS}
 SELECT u.id_user,
-  {_r("coalesce((epoch_us(min(t.ts)) - epoch_us(any_value(u.ts_reg))) / 1e6, 0)")} AS time_to_first_transaction
+  coalesce((epoch_us(min(t.ts)) - epoch_us(any_value(u.ts_reg))) / 1e6, 0) AS time_to_first_transaction
 FROM u LEFT JOIN tx t USING (id_user) GROUP BY u.id_user"""
 
 USER_RATIO_FEATURES = f"""WITH {TRAIN_TX},
@@ -178,8 +173,8 @@ s AS (
   SELECT id_user, count(*) AS n, count(error_group) AS e, count(DISTINCT card_country) AS cc,
     count(DISTINCT card_holder) AS h, count(DISTINCT card_mask_hash) AS cards
   FROM tx WHERE id_user IS NOT NULL GROUP BY id_user)
-SELECT id_user, {_r("e / (n + 1e-6)")} AS errors_per_tx, {_r("cc / (n + 1e-6)")} AS countries_per_tx,
-  {_r("h / (n + 1e-6)")} AS holders_per_tx, {_r("h / (cards + 1e-6)")} AS holders_per_card,
+SELECT id_user, e / (n + 1e-6) AS errors_per_tx, cc / (n + 1e-6) AS countries_per_tx,
+  h / (n + 1e-6) AS holders_per_tx, h / (cards + 1e-6) AS holders_per_card,
   e * cards AS errors_x_cards, h * cards AS holders_x_cards
 FROM s"""
 
@@ -226,7 +221,7 @@ def profile_select(prefix: str = "") -> str:
         ("holders_x_cards", z("s.unique_card_holders * s.unique_cards_per_user"), False),
     ]
     return ",\n  ".join(
-        f"{prefix}{_r(e) if dbl else 'CAST(' + e + ' AS BIGINT)'} AS {n}" for n, e, dbl in cols
+        f"{prefix}{e if dbl else 'CAST(' + e + ' AS BIGINT)'} AS {n}" for n, e, dbl in cols
     )
 
 
@@ -321,7 +316,7 @@ def encoded(split: str) -> str:
         ("domain_te", "domain_cat"),
     ]:
         parts.append(
-            f"{_r(f'coalesce((SELECT mean FROM enc WHERE feature = {chr(39)}{name}{chr(39)} AND category = b.{cat}), (SELECT mean FROM prior))')} AS {name}"
+            f"coalesce((SELECT mean FROM enc WHERE feature = '{name}' AND category = b.{cat}), (SELECT mean FROM prior)) AS {name}"
         )
     return ",\n  ".join(parts)
 
@@ -339,7 +334,7 @@ _FEATURES = [
 TRAIN_BASE = feature_frame("train_users", "train_transactions", True)
 
 TARGET_ENCODE_FIT = f"""WITH {TRAIN_BASE}, {ENCODINGS}
-SELECT feature, category, {_r("mean")} AS mean, n FROM enc"""
+SELECT feature, category, mean AS mean, n FROM enc"""
 
 TARGET_ENCODE_APPLY = f"""WITH {TRAIN_BASE}, {feature_frame("test_users", "test_transactions", False)}, {ENCODINGS}
 SELECT DISTINCT b.id_user, {encoded("test")}

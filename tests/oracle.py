@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["train_users", "test_users", "train_transactions", "test_transactions"]
+TABLES = ["train_users", "test_users", "train_transactions", "test_transactions", "followup_transactions"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 5)
+        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
@@ -34,19 +34,31 @@ def _norm(v):
     return v
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)
+    return a == b
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+    def order(row: tuple) -> tuple:
+        # Exact values come first, and doubles are compared coarsely.
+        exact = [(x is None, str(type(x)), x if x is not None else 0) for x in row if not isinstance(x, float)]
+        return tuple(exact), tuple(round(x, 4) for x in row if isinstance(x, float))
+
+    return sorted(out, key=order)
 
 
 def assert_same(spark_df, folder: str, sql: str) -> None:
-    """Same columns and the same multiset of rows (floats to 5 decimals)."""
+    """Same columns and the same multiset of rows; doubles may differ in the last digits."""
     expected = duckdb_result(folder, sql)
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = rows_of(got, list(got.columns)), rows_of(expected, list(got.columns))
     assert len(g) == len(e), (len(g), len(e))
-    diffs = [(a, b) for a, b in zip(g, e) if a != b]
+    diffs = [(a, b) for a, b in zip(g, e, strict=True) if not all(map(_close, a, b))]
     assert not diffs, diffs[:5]

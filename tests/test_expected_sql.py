@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskframe.plans import exploration, exploration_sql, features, features_sql
+from riskframe.plans import cards, cards_sql, exploration, exploration_sql, features, features_sql
 from riskframe.plans import model, model_sql, outputs, outputs_sql, quality, quality_sql
 from tests.oracle import assert_same, duckdb_result
 
@@ -34,10 +34,10 @@ CASES = [
     (features.user_ratio_features, features_sql.USER_RATIO_FEATURES),
     (features.time_to_first_tx, features_sql.TIME_TO_FIRST_TX),
     (features.min_tx_gap, features_sql.MIN_TX_GAP),
-    (features.target_encode_fit, features_sql.TARGET_ENCODE_FIT),
-    (features.target_encode_apply, features_sql.TARGET_ENCODE_APPLY),
-    (features.train_features, features_sql.TRAIN_FEATURES),
-    (features.test_features, features_sql.TEST_FEATURES),
+    (outputs.target_encode_fit, features_sql.TARGET_ENCODE_FIT),
+    (outputs.target_encode_apply, features_sql.TARGET_ENCODE_APPLY),
+    (outputs.train_features, features_sql.TRAIN_FEATURES),
+    (outputs.test_features, features_sql.TEST_FEATURES),
     (exploration.crosstab, exploration_sql.CROSSTAB),
     (exploration.geo_mismatch_flags, exploration_sql.GEO_MISMATCH_FLAGS),
     (exploration.geo_fraud_segments, exploration_sql.GEO_FRAUD_SEGMENTS),
@@ -65,6 +65,9 @@ CASES = [
     (outputs.csv_sink, outputs_sql.CSV_SINK),
     (outputs.feature_manifest, outputs_sql.FEATURE_MANIFEST),
     (outputs.encoder_export, outputs_sql.ENCODER_EXPORT),
+    (cards.card_sharing, cards_sql.CARD_SHARING),
+    (cards.fraud_rings, cards_sql.FRAUD_RINGS),
+    (cards.card_testing_runs, cards_sql.CARD_TESTING_RUNS),
     (model.roc_auc, model_sql.ROC_AUC),
     (model.f1_score, model_sql.F1_SCORE),
 ]
@@ -76,8 +79,11 @@ def test_job_matches_expected_sql_on_dirty_data(spark, odd, job, sql):
 
 
 SAMPLE_CASES = [
-    (features.train_features, features_sql.TRAIN_FEATURES),
-    (features.test_features, features_sql.TEST_FEATURES),
+    (cards.card_sharing, cards_sql.CARD_SHARING),
+    (cards.fraud_rings, cards_sql.FRAUD_RINGS),
+    (cards.card_testing_runs, cards_sql.CARD_TESTING_RUNS),
+    (outputs.train_features, features_sql.TRAIN_FEATURES),
+    (outputs.test_features, features_sql.TEST_FEATURES),
     (exploration.rolling_amount_table, exploration_sql.ROLLING_AMOUNT_TABLE),
     (exploration.geo_fraud_segments, exploration_sql.GEO_FRAUD_SEGMENTS),
 ]
@@ -110,7 +116,7 @@ def test_feature_build_job_reports(spark, sf0001):
     by_split = {s: [r for r in rows if r["split"] == s] for s in ("train", "test")}
     assert len(by_split["train"]) == 35 and len(by_split["test"]) == 34
     assert all(r["missing_pct"] == 0.0 for r in rows)
-    train_table = features.train_features(spark, sf0001)
+    train_table = outputs.train_features(spark, sf0001)
     distinct = {c: train_table.select(c).distinct().count() for c in ["id_user", "tx_count", "domain_te"]}
     got = {r["feature"]: r["n_unique"] for r in by_split["train"]}
     assert {c: got[c] for c in distinct} == distinct

@@ -32,22 +32,18 @@ def test_windows_are_partitioned(spark, sf0001):
             assert "id_user" in spec, spec
 
 
-def test_encoder_join_falls_back_to_shuffle_beyond_the_limit(spark, sf0001, monkeypatch):
-    from riskframe.operators import encoding
-    from riskframe.operators.features import build_feature_table
+def test_encoder_join_follows_the_broadcast_threshold(spark, sf0001):
+    from riskframe.operators.encoding import apply_target_encoding
+    from riskframe.operators.features import encoding_frame, fit_encoding
     from riskframe.plans import inputs
 
     users, tx = inputs.users(spark, sf0001), inputs.attempts(spark, sf0001)
+    encoding, frame = fit_encoding(users, tx), encoding_frame(users, tx)
+    small = sorted(map(repr, apply_target_encoding(frame, encoding).collect()))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        small, enc = build_feature_table(users, tx)
-        assert "BroadcastExchange" in plan_text(small)
-        expected = sorted(small.collect())
-        monkeypatch.setattr(encoding, "BROADCAST_MAX_ROWS", 0)
-        large, _ = build_feature_table(users, tx, enc)
+        large = apply_target_encoding(frame, encoding)
         assert "BroadcastExchange" not in plan_text(large)
-        assert sorted(large.collect()) == expected
+        assert sorted(map(repr, large.collect())) == small
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
-        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -10,7 +10,7 @@ from riskframe.operators import aggregates as agg
 from riskframe.operators.features import build_feature_table
 from riskframe.operators.model import stratified_split
 from riskframe.operators.windows import rolling_amounts
-from riskframe.plans import features, inputs
+from riskframe.plans import features, inputs, outputs
 from riskframe.sources.tables import distinct_users
 
 RATE_COLUMNS = [
@@ -22,7 +22,7 @@ RATE_COLUMNS = [
 
 @pytest.fixture(scope="module")
 def train_table(spark, odd):
-    return features.train_features(spark, odd)
+    return outputs.train_features(spark, odd)
 
 
 def test_one_row_per_user_row_and_no_nulls(spark, odd, train_table):
