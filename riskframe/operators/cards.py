@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions import epoch_micros, equals
-from riskframe.functions.timestamps import MICROS_PER_SECOND
+from riskframe.functions import equals
 from riskframe.operators.graph import connected_components
-from riskframe.operators.windows import previous_values, running_counts
+from riskframe.operators.windows import runs_of_attempts
 from riskframe.session import materialize
 
 RUN_GAP_SECONDS = 30 * 60
@@ -65,10 +64,7 @@ def card_testing_runs(tx: DataFrame, gap_seconds: float = RUN_GAP_SECONDS) -> Da
     """Runs of a user's attempts at most ``gap_seconds`` apart in which several cards were tried."""
     timed = tx.where("id_user IS NOT NULL AND timestamp_tr IS NOT NULL")
     timed = timed.select("tx_seq", "id_user", "timestamp_tr", "card_mask_hash", "status")
-    linked = previous_values(timed, {"timestamp_tr": "previous"})
-    gap = epoch_micros("timestamp_tr") - epoch_micros("previous")
-    starts = F.coalesce((gap > F.lit(int(gap_seconds * MICROS_PER_SECOND))).cast("bigint"), F.lit(1))
-    runs = running_counts(linked.withColumn("starts", starts), "starts", "run")
+    runs = runs_of_attempts(timed, gap_seconds)
     found = runs.groupBy("id_user", "run").agg(
         F.min("timestamp_tr").alias("run_start"),
         F.max("timestamp_tr").alias("run_end"),

@@ -1,38 +1,38 @@
 """Time-ordered operators over each user's attempts.
 
-A plain ``Window.partitionBy("id_user")`` sends all attempts of one user to one
-task, and Spark re-aggregates a sliding frame row by row. Both break down when
-one user holds a large share of the rows. The operators here therefore split
-each user's timeline into time buckets and work in two levels:
-
-* inside a bucket, a window partitioned by ``(id_user, bucket)``;
-* across buckets, a small per-``(id_user, bucket)`` summary whose running
-  totals give each bucket its offset.
-
-Rolling sums and counts come from running sums: a probe event at ``t - W``
-marks where the frame ``(t - W, t]`` starts inside its bucket, and the buckets
-between the probe and the row contribute their totals. No sum covers more
-than the frame's own buckets, so nothing cancels between large prefixes.
+A window partitioned by user sends all attempts of one user to one task, and a user can
+hold a large share of all rows, many at the same instant. Here the rows of all users are
+put into one order, by user, time and load number, and cut into ranges of about equal
+size; a busy user then spans several ranges. The ordered rows are written once, with the
+number of their range. Sums run inside each range, and a summary with one row per range
+carries on what the ranges before it add up to.
+
+Trailing frames need no range of their own: every attempt also enters the order a second
+time for each width, as a copy at the moment when it leaves the frame. The sum of a frame
+is the sum of the attempts so far less that of the copies so far. All copies of a user
+come before the next user, so the difference starts at zero again for each user.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import epoch_micros
 from riskframe.functions.timestamps import MICROS_PER_DAY, MICROS_PER_SECOND
+from riskframe.session import materialize
 
 ROLLING_DAYS = {"1d": 1, "7d": 7, "30d": 30}
 ROW_KEYS = ["tx_seq", "id_user", "timestamp_tr", "amount"]
-DEFAULT_BUCKET_MICROS = MICROS_PER_DAY
+
+# The common order. A copy leaves the frame before an attempt at the same instant enters.
+ORDER = ["id_user", "at", "kind", "tx_seq"]
+COPY, ATTEMPT = 0, 1
 
 
 def _timed(tx: DataFrame) -> DataFrame:
-    """Attempts with a user and a time, with the time in epoch microseconds."""
-    return tx.where(F.col("id_user").isNotNull() & F.col("timestamp_tr").isNotNull()).withColumn(
-        "us", epoch_micros("timestamp_tr")
-    )
+    """Attempts with a user and a time."""
+    return tx.where(F.col("id_user").isNotNull() & F.col("timestamp_tr").isNotNull())
 
 
 def _untimed(tx: DataFrame) -> DataFrame:
@@ -40,164 +40,93 @@ def _untimed(tx: DataFrame) -> DataFrame:
     return tx.where(F.col("id_user").isNull() | F.col("timestamp_tr").isNull())
 
 
-def _bucket(us: str, bucket_micros: int):
-    return F.floor(F.col(us) / F.lit(bucket_micros))
+def in_ranges(rows: DataFrame) -> DataFrame:
+    """``rows`` written in ranges of the common order, with the range as ``part``."""
+    placed = rows.repartitionByRange(*ORDER).withColumn("part", F.spark_partition_id())
+    return materialize(placed, "ordered-attempts")
 
 
-def min_gap(tx: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
-    """Smallest gap in seconds between consecutive timed attempts per user.
+def attempts_in_ranges(rows: DataFrame) -> DataFrame:
+    """Rows that all have a user and a time, ready for running sums and previous values."""
+    return in_ranges(rows.withColumns({"at": epoch_micros("timestamp_tr"), "kind": F.lit(ATTEMPT)}))
 
-    Gaps inside a bucket come from ``lag``; gaps that cross buckets from the
-    first time of a bucket minus the last time of the user's previous bucket.
-    Users with fewer than two timed attempts get null.
-    """
-    t = _timed(tx).select("id_user", "us").withColumn("b", _bucket("us", bucket_micros))
-    inner = Window.partitionBy("id_user", "b").orderBy("us")
-    per_bucket = (
-        t.withColumn("gap", F.col("us") - F.lag("us").over(inner))
-        .groupBy("id_user", "b")
-        .agg(F.min("gap").alias("gap"), F.min("us").alias("first"), F.max("us").alias("last"))
-    )
-    across = Window.partitionBy("id_user").orderBy("b")
-    joined = per_bucket.withColumn("cross", F.col("first") - F.lag("last").over(across))
-    return joined.groupBy("id_user").agg(
-        (F.least(F.min("gap"), F.min("cross")) / F.lit(float(MICROS_PER_SECOND))).alias(
-            "min_time_between_tx"
-        )
-    )
 
+def running_sums(placed: DataFrame, sums: dict[str, str]) -> DataFrame:
+    """``placed`` with the sum of each column of ``sums`` up to each row, over all users."""
+    inner = Window.partitionBy("part").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    running = placed.withColumns({name: F.sum(c).over(inner) for c, name in sums.items()})
+    totals = placed.groupBy("part").agg(*(F.sum(c).alias(c) for c in sums))
+    # One row per range, so neither this window nor the broadcast grows with the rows.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("part", *(F.sum(c).over(earlier).alias(f"_{name}") for c, name in sums.items()))
+    joined = running.join(F.broadcast(carried), "part")
+    whole = {name: F.col(name) + F.coalesce(F.col(f"_{name}"), F.lit(0)) for name in sums.values()}
+    return joined.withColumns(whole).drop(*(f"_{name}" for name in sums.values()))
 
-def _with_offsets(events: DataFrame, measures: list[str]) -> DataFrame:
-    """Add to each event the running totals of ``measures`` over the user's timeline.
 
-    ``events`` has ``id_user``, ``b`` (bucket), ordering columns ``at``,
-    ``kind``, ``tx_seq`` and the measures. The result column ``cum_<m>`` is the
-    sum of ``m`` over all of the user's events up to and including this one.
-    """
-    inner = (
-        Window.partitionBy("id_user", "b")
-        .orderBy("at", "kind", "tx_seq")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = events.withColumns({f"run_{m}": F.sum(m).over(inner) for m in measures})
-    # Grouping the window's output reuses its (id_user, b) partitioning.
-    totals = running.groupBy("id_user", "b").agg(*[F.sum(m).alias(f"tot_{m}") for m in measures])
-    before = Window.partitionBy("id_user").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "id_user",
-        "b",
-        *[F.sum(f"tot_{m}").over(before).alias(f"off_{m}") for m in measures],
-    )
-    # Null-safe on the user, so rows without one still form their own group.
-    off = offsets.withColumnsRenamed({"id_user": "_off_user", "b": "_off_b"})
-    located = running.join(
-        off, running["id_user"].eqNullSafe(off["_off_user"]) & (running["b"] == off["_off_b"])
-    ).drop("_off_user", "_off_b")
-    return located.withColumns(
-        {
-            f"cum_{m}": F.coalesce(F.col(f"off_{m}"), F.lit(0)) + F.coalesce(F.col(f"run_{m}"), F.lit(0))
-            for m in measures
-        }
-    )
+def with_previous(placed: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``placed`` with ``columns`` (source to new name) of the same user's row before."""
+    order = Window.partitionBy("part").orderBy(*ORDER)
+    own = F.struct("id_user", *columns)
+    last = placed.groupBy("part").agg(F.max_by(own, F.struct(*ORDER)).alias("_last"))
+    carried = last.select("part", F.lag("_last").over(Window.orderBy("part")).alias("_carried"))
+    linked = placed.withColumn("_before", F.lag(own).over(order)).join(F.broadcast(carried), "part")
+    before = F.coalesce("_before", "_carried")
+    same = before["id_user"] == F.col("id_user")
+    found = {name: F.when(same, before[c]) for c, name in columns.items()}
+    return linked.withColumns(found).drop("_before", "_carried")
 
 
-def _rolling_timed(
-    tx: DataFrame,
-    windows: dict[str, int] | None = None,
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
-) -> DataFrame:
-    """Rolling counts and means of the attempts that have a user and a time.
-
-    Every width is a whole number ``k`` of buckets, so the probe at ``t - W``
-    falls exactly ``k`` buckets before the row. The frame is then the totals of
-    the ``k`` buckets before the row's bucket, minus the probe's running sum in
-    the first of them, plus the row's running sum in its own bucket. The bucket
-    totals come from a range window over the small per-bucket summary, so no
-    sum ever spans more than ``k + 1`` buckets.
+def min_gap(tx: DataFrame) -> DataFrame:
+    """Smallest gap in seconds between consecutive timed attempts per user.
+
+    Users with fewer than two timed attempts get null.
     """
+    placed = attempts_in_ranges(_timed(tx).select("tx_seq", "id_user", "timestamp_tr"))
+    gap = F.col("at") - F.col("before")
+    seconds = F.min(gap) / F.lit(float(MICROS_PER_SECOND))
+    return with_previous(placed, {"at": "before"}).groupBy("id_user").agg(seconds.alias("min_time_between_tx"))
+
+
+def _rolling_timed(tx: DataFrame, windows: dict[str, int] | None = None) -> DataFrame:
+    """Rolling counts and means of the attempts that have a user and a time, in ranges."""
     windows = windows or ROLLING_DAYS
-    spans = {}
-    for name, days in windows.items():
-        width = days * MICROS_PER_DAY
-        if width % bucket_micros:
-            raise ValueError(f"window {name} is not a whole number of buckets")
-        spans[name] = width // bucket_micros
-    timed = _timed(tx)
-    amount = F.coalesce(F.col("amount"), F.lit(0.0))
+    # Decimals add up to the same sum in any order, and subtract to exactly zero.
+    amount = F.coalesce(F.col("amount").try_cast("decimal(28,10)"), F.lit(0).cast("decimal(28,10)"))
     counted = F.col("amount").isNotNull().cast("long")
-    # One real event per attempt plus one probe per window at t - W, made in
-    # a single pass over the scan.
-    kinds = [
-        F.struct(
-            F.col("us").alias("at"), F.lit(0).alias("kind"), F.lit(0).alias("tag"),
-            counted.alias("c"), amount.alias("s"),
-        )
-    ] + [
-        F.struct(
-            (F.col("us") - F.lit(days * MICROS_PER_DAY)).alias("at"), F.lit(1).alias("kind"),
-            F.lit(i + 1).alias("tag"), F.lit(0).cast("long").alias("c"), F.lit(0.0).alias("s"),
+
+    def event(days: int, kind: int, changed: list[str]) -> Column:
+        sign = 1 if kind == ATTEMPT else -1
+        return F.struct(
+            (epoch_micros("timestamp_tr") + F.lit(days * MICROS_PER_DAY)).alias("at"),
+            F.lit(kind).alias("kind"),
+            *((counted * sign if w in changed else F.lit(0).cast("long")).alias(f"count_{w}") for w in windows),
+            *(F.when(F.lit(w in changed), amount * sign).alias(f"sum_{w}") for w in windows),
         )
-        for i, days in enumerate(windows.values())
-    ]
-    events = timed.select(
-        "id_user", "tx_seq", "timestamp_tr", "amount", F.inline(F.array(*kinds))
-    ).withColumn("b", _bucket("at", bucket_micros))
-    inner = (
-        Window.partitionBy("id_user", "b")
-        .orderBy("at", "kind", "tx_seq")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = events.withColumns({"run_c": F.sum("c").over(inner), "run_s": F.sum("s").over(inner)})
-    # Grouping the window's output reuses its (id_user, b) partitioning.
-    totals = running.where(F.col("tag") == 0).groupBy("id_user", "b").agg(
-        F.sum("c").alias("tot_c"), F.sum("s").alias("tot_s")
-    )
-    over = Window.partitionBy("id_user").orderBy("b")
-    before = totals.select(
-        "id_user",
-        "b",
-        *[
-            F.coalesce(F.sum(m).over(over.rangeBetween(-k, -1)), F.lit(0)).alias(f"{m}_{i}")
-            for i, k in enumerate(spans.values())
-            for m in ("tot_c", "tot_s")
-        ],
-    )
-    located = running.join(before, ["id_user", "b"], "left")
-
-    def at_tag(tag: int, col: str):
-        return F.max(F.when(F.col("tag") == tag, F.col(col)))
-
-    gathered = located.groupBy("tx_seq").agg(
-        at_tag(0, "id_user").alias("id_user"),
-        at_tag(0, "timestamp_tr").alias("timestamp_tr"),
-        at_tag(0, "amount").alias("amount"),
-        at_tag(0, "run_c").alias("c0"),
-        at_tag(0, "run_s").alias("s0"),
-        *[at_tag(0, f"{m}_{i}").alias(f"{m}_{i}") for i in range(len(spans)) for m in ("tot_c", "tot_s")],
-        *[at_tag(i + 1, "run_c").alias(f"pc_{i}") for i in range(len(spans))],
-        *[at_tag(i + 1, "run_s").alias(f"ps_{i}") for i in range(len(spans))],
+
+    events = [event(0, ATTEMPT, list(windows))] + [event(days, COPY, [w]) for w, days in windows.items()]
+    placed = in_ranges(_timed(tx).select(*ROW_KEYS, F.inline(F.array(*events))))
+    sums = {f"{kind}_{w}": f"{kind}_in_{w}" for w in windows for kind in ("count", "sum")}
+    rolled = running_sums(placed, sums).where(F.col("kind") == ATTEMPT)
+    means = {
+        f"avg_{w}": F.try_divide(F.col(f"sum_in_{w}").cast("double"), F.col(f"count_in_{w}")) for w in windows
+    }
+    return rolled.select(
+        *ROW_KEYS, "part", "at", "kind",
+        *(F.col(f"count_in_{w}").alias(f"cnt_{w}") for w in windows),
+        *(mean.alias(name) for name, mean in means.items()),
     )
-    cols = {}
-    for i, name in enumerate(spans):
-        cnt = F.col(f"tot_c_{i}") - F.col(f"pc_{i}") + F.col("c0")
-        total = F.col(f"tot_s_{i}") - F.col(f"ps_{i}") + F.col("s0")
-        cols[f"cnt_{name}"] = cnt
-        cols[f"avg_{name}"] = F.when(cnt > 0, total / cnt)
-    return gathered.select(*ROW_KEYS, *[v.alias(k) for k, v in cols.items()])
 
 
 def _with_nulls(timed: DataFrame, tx: DataFrame) -> DataFrame:
     """Add the attempts without a user or time, with null in every new column."""
+    timed = timed.drop("part", "at", "kind")
     extra = [f for f in timed.schema.fields if f.name not in ROW_KEYS]
     untimed = _untimed(tx).select(*ROW_KEYS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
     return timed.unionByName(untimed)
 
 
-def rolling_amounts(
-    tx: DataFrame,
-    windows: dict[str, int] | None = None,
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
-) -> DataFrame:
+def rolling_amounts(tx: DataFrame, windows: dict[str, int] | None = None) -> DataFrame:
     """Per attempt, the user's trailing count and mean of non-null amounts.
 
     For a row at time ``t`` the frame of width ``W`` holds the user's rows timed
@@ -206,105 +135,64 @@ def rolling_amounts(
     ``avg_<w>`` for every window (widths in days); rows without a user or time
     get nulls.
     """
-    return _with_nulls(_rolling_timed(tx, windows, bucket_micros), tx)
+    return _with_nulls(_rolling_timed(tx, windows), tx)
 
 
 def rolling_with_previous(
-    tx: DataFrame,
-    previous: dict[str, str],
-    windows: dict[str, int] | None = None,
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    tx: DataFrame, previous: dict[str, str], windows: dict[str, int] | None = None
 ) -> DataFrame:
     """:func:`rolling_amounts` plus chosen columns of the user's preceding row."""
-    rolled = _rolling_timed(tx, windows, bucket_micros)
-    return _with_nulls(_previous_timed(rolled, previous, bucket_micros), tx)
+    return _with_nulls(with_previous(_rolling_timed(tx, windows), previous), tx)
 
 
-def _previous_timed(
-    rows: DataFrame,
-    columns: dict[str, str],
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
-) -> DataFrame:
-    """Rows that all have a user and a time, plus their predecessor's ``columns``."""
-    timed = _timed(rows).withColumn("b", _bucket("us", bucket_micros))
-    inner = Window.partitionBy("id_user", "b").orderBy("us", "tx_seq")
-    marked = timed.withColumns(
-        {
-            "_pos": F.row_number().over(inner),
-            "_is_last": F.lead("tx_seq").over(inner).isNull(),
-            **{f"_lag_{c}": F.lag(c).over(inner) for c in columns},
-        }
-    )
-    last = marked.where("_is_last").select(
-        "id_user", "b", F.struct(*[F.col(c) for c in columns]).alias("_last")
-    )
-    across = Window.partitionBy("id_user").orderBy("b")
-    carried = last.select("id_user", "b", F.lag("_last").over(across).alias("_carry"))
-    linked = marked.join(carried, ["id_user", "b"], "left")
-    return linked.select(
-        *rows.columns,
-        *[
-            F.when(F.col("_pos") == 1, F.col("_carry").getField(c))
-            .otherwise(F.col(f"_lag_{c}"))
-            .alias(name)
-            for c, name in columns.items()
-        ],
-    )
-
-
-def previous_values(
-    rows: DataFrame,
-    columns: dict[str, str],
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
-) -> DataFrame:
+def previous_values(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add ``columns`` (source -> new name) of the user's preceding row.
 
     The order is ``(time, tx_seq)``. Rows need ``tx_seq``, ``id_user`` and
     ``timestamp_tr``. The first row of a user, and rows without a user or
-    time, get nulls; a value never comes from another user. Within a bucket
-    ``lag`` finds the predecessor; the first row of a bucket takes the last row
-    of the user's previous non-empty bucket.
+    time, get nulls; a value never comes from another user.
     """
-    with_prev = _previous_timed(rows, columns, bucket_micros)
+    timed = with_previous(attempts_in_ranges(_timed(rows)), columns)
     without = _untimed(rows).select(
         *rows.columns,
         *[F.lit(None).cast(rows.schema[c].dataType).alias(name) for c, name in columns.items()],
     )
-    return with_prev.unionByName(without)
+    return timed.select(*rows.columns, *columns.values()).unionByName(without)
 
 
-def running_counts(
-    rows: DataFrame, count: str, name: str, bucket_micros: int = DEFAULT_BUCKET_MICROS
-) -> DataFrame:
-    """``rows`` with ``name``: the sum of ``count`` over the user's rows up to this one, by
-    (time, tx_seq). All rows have a user and a time."""
-    events = rows.withColumns({"at": epoch_micros("timestamp_tr"), "kind": F.lit(0)})
-    located = _with_offsets(events.withColumn("b", _bucket("at", bucket_micros)), [count])
-    return located.select(*rows.columns, F.col(f"cum_{count}").alias(name))
+def runs_of_attempts(rows: DataFrame, gap_seconds: float) -> DataFrame:
+    """``rows`` with ``run``: attempts of a user at most ``gap_seconds`` apart share a number.
+
+    All rows have a user and a time.
+    """
+    linked = with_previous(attempts_in_ranges(rows), {"at": "before"})
+    gap = F.col("at") - F.col("before")
+    starts = F.coalesce((gap > F.lit(int(gap_seconds * MICROS_PER_SECOND))).cast("long"), F.lit(1).cast("long"))
+    placed = materialize(linked.withColumn("starts", starts), "run-starts")
+    return running_sums(placed, {"starts": "run"}).select(*rows.columns, "run")
 
 
-def user_time_positions(tx: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def user_time_positions(tx: DataFrame) -> DataFrame:
     """``tx_seq, id_user, timestamp_tr`` and the 1-based position ``pos`` of each
     attempt within its user, by (time, tx_seq).
 
     Rows with a null time come after the timed ones in ``tx_seq`` order; rows
-    with a null ``id_user`` form one group. Positions are prefix counts, so
-    no group has to sit in a single task.
+    with a null ``id_user`` form one group. A position is the row's place among all rows
+    less the place at which its user starts.
     """
-    # Null times sort last: their bucket lies beyond every real one and is
-    # split by tx_seq ranges instead of time.
-    last_bucket = F.lit(1 << 50)
-    us = epoch_micros("timestamp_tr")
-    events = tx.select(
+    rows = tx.select(
         "tx_seq",
         "id_user",
         "timestamp_tr",
-        F.coalesce(us, F.lit((1 << 62))).alias("at"),
-        F.lit(0).alias("kind"),
+        F.coalesce(epoch_micros("timestamp_tr"), F.lit(1 << 62)).alias("at"),
+        F.lit(ATTEMPT).alias("kind"),
         F.lit(1).cast("long").alias("one"),
-        F.when(us.isNotNull(), F.floor(us / F.lit(bucket_micros)))
-        .otherwise(last_bucket + F.floor(F.col("tx_seq") / F.lit(1 << 20)))
-        .alias("b"),
     )
-    located = _with_offsets(events, ["one"])
-    return located.select("tx_seq", "id_user", "timestamp_tr", F.col("cum_one").alias("pos"))
+    numbered = running_sums(in_ranges(rows), {"one": "place"})
+    # Places of different users don't mix, so a user's start is needed once per range.
+    spans = numbered.groupBy("part", "id_user").agg(F.min("place").alias("start"))
+    first = spans.withColumn("start", F.min("start").over(Window.partitionBy("id_user")))
+    first = first.select(F.col("part").alias("_part"), F.col("id_user").alias("_user"), "start")
+    same = (F.col("part") == F.col("_part")) & F.col("id_user").eqNullSafe(F.col("_user"))
+    position = F.col("place") - F.col("start") + 1
+    return numbered.join(first, same).select("tx_seq", "id_user", "timestamp_tr", position.alias("pos"))

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.functions import epoch_micros
 from riskframe.functions.timestamps import MICROS_PER_DAY
 from riskframe.operators.windows import rolling_amounts
+from riskframe.session import materialize
 from riskframe.streaming.common import attempt_stream, compact_changes, read_latest, write_batch
 
 STREAM_WINDOWS = {"1d": 1, "7d": 7}
@@ -52,6 +53,9 @@ def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: st
     spans = timed.groupBy("id_user").agg(
         F.min(epoch_micros("timestamp_tr")).alias("lo"), F.max(epoch_micros("timestamp_tr")).alias("hi")
     )
+    # Written first, the spans get a shuffle of their own for the joins, so that adaptive
+    # execution can split the attempts of a busy user.
+    spans = materialize(spans, "spans")
     days = timed.agg(F.min(F.to_date("timestamp_tr")).alias("lo"), F.max(F.to_date("timestamp_tr")).alias("hi")).first()
     if days["lo"] is not None:
         stored = (

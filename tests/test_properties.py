@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe import schemas
+from riskframe import schemas, session
 from riskframe.operators import aggregates as agg
 from riskframe.operators.features import build_feature_table
 from riskframe.operators.model import stratified_split
-from riskframe.operators.windows import rolling_amounts
+from riskframe.operators.windows import (
+    attempts_in_ranges,
+    previous_values,
+    rolling_amounts,
+    user_time_positions,
+)
 from riskframe.plans import features, inputs, outputs
 from riskframe.sources.tables import distinct_users
 
@@ -62,15 +69,49 @@ def test_test_rows_never_change_encodings(spark, odd):
 def test_rolling_counts_are_nested_and_partition_independent(spark, odd):
     tx = inputs.attempts(spark, odd)
     base = rolling_amounts(tx).select("tx_seq", "cnt_1d", "cnt_7d", "cnt_30d", "avg_30d")
-    bad = base.where("cnt_1d > cnt_7d OR cnt_7d > cnt_30d OR cnt_1d < 0").count()
-    assert bad == 0
-    fine = rolling_amounts(tx.repartition(3), bucket_micros=3_600_000_000).select(base.columns)
-
-    def rounded(df):
-        # Sums in another order differ in the last bits only.
-        return sorted(df.withColumn("avg_30d", F.round("avg_30d", 9)).collect())
+    assert base.where("cnt_1d > cnt_7d OR cnt_7d > cnt_30d OR cnt_1d < 0").count() == 0
+    expected = sorted(base.collect())
+    with many_ranges(spark):
+        fine = rolling_amounts(tx.repartition(3)).select(base.columns)
+        assert sorted(fine.collect()) == expected
+
+
+@contextmanager
+def many_ranges(spark):
+    """Keep every partition, however small."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    configure = session.configure
+    session.RUNTIME_SETTINGS.pop("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        yield
+    finally:
+        session.RUNTIME_SETTINGS["spark.sql.adaptive.coalescePartitions.enabled"] = "true"
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        configure(spark)
+
+
+def test_a_busy_user_spans_several_ranges(spark):
+    # One user makes most attempts, nearly all at the same instant.
+    tx = spark.range(6000).selectExpr(
+        "id AS tx_seq",
+        "IF(id % 10 = 0, id, 7) AS id_user",
+        "timestamp_seconds(1700000000 + IF(id % 100 = 1, id, 0)) AS timestamp_tr",
+        "CAST(1 AS double) AS amount",
+    )
+    with many_ranges(spark):
+        placed = attempts_in_ranges(tx)
+        sizes = [r["count"] for r in placed.groupBy("part").count().collect()]
+        assert len(sizes) == 13 and max(sizes) < 3 * 6000 / 13
+        assert placed.where("id_user = 7").select("part").distinct().count() > 8
+        busy = rolling_amounts(tx).where("id_user = 7").orderBy("timestamp_tr", "tx_seq").collect()
+        assert [r.cnt_1d for r in busy] == list(range(1, len(busy) + 1))
+        places = user_time_positions(tx).where("id_user = 7").orderBy("timestamp_tr", "tx_seq").collect()
+        assert [r.pos for r in places] == list(range(1, len(busy) + 1))
+        before = previous_values(tx, {"tx_seq": "before"}).where("id_user = 7").orderBy("timestamp_tr", "tx_seq")
+        seen = [(r.tx_seq, r.before) for r in before.collect()]
+        assert [b for _, b in seen] == [None, *(seq for seq, _ in seen[:-1])]
 
-    assert rounded(fine) == rounded(base)
 
 
 def test_stratified_split_sizes_and_stability(spark, odd):
