@@ -80,13 +80,25 @@ def attempt_totals(tx: DataFrame) -> DataFrame:
     return out.withColumn("amount_range", F.col("amount_max") - F.col("amount_min"))
 
 
-def value_counts(tx: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """``(id_user, attr, value, n)``: how often each non-null value occurs."""
+def value_counts(tx: DataFrame, columns: list[str] | None = None, number: str | None = None) -> DataFrame:
+    """``(id_user, attr, value, number, n)``: how often each non-null value occurs.
+
+    ``value`` holds the values of the text ``columns`` and ``number`` those of the
+    column of that name, if one is given.
+    """
     columns = columns or list(DISTINCT_COLUMNS)
-    long = keyed(tx).select("id_user", *columns).unpivot("id_user", columns, "attr", "value")
+
+    def entry(attr: str, value: Column, amount: Column) -> Column:
+        return F.struct(F.lit(attr).alias("attr"), value.alias("value"), amount.alias("number"))
+
+    nothing = F.lit(None)
+    entries = [entry(c, F.col(c), nothing.cast("double")) for c in columns]
+    if number:
+        entries.append(entry(number, nothing.cast("string"), F.col(number)))
+    long = keyed(tx).select("id_user", F.inline(F.array(*entries)))
     return (
-        long.where(F.col("value").isNotNull())
-        .groupBy("id_user", "attr", "value")
+        long.where(F.col("value").isNotNull() | F.col("number").isNotNull())
+        .groupBy("id_user", "attr", "value", "number")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -133,20 +145,20 @@ def value_bucket(value: Column) -> Column:
 
 
 def exact_median(tx: DataFrame, value: str = "amount", name: str = "amount_median") -> DataFrame:
-    """Exact interpolated median per user from ``(id_user, value)`` counts.
+    """Exact interpolated median per user of the non-null values of a column."""
+    counts = keyed(tx).where(F.col(value).isNotNull()).groupBy("id_user", value)
+    return median_of_counts(counts.agg(F.count(F.lit(1)).alias("c")), value, name)
+
+
+def median_of_counts(pairs: DataFrame, value: str, name: str) -> DataFrame:
+    """Exact interpolated median per user from ``(id_user, value)`` with the count ``c``.
 
     The middle ranks are found from running counts: inside
     ``(id_user, value bucket)`` partitions by a window, across buckets by the
     offsets of a small per-bucket summary. A user with very many distinct
     values is therefore spread over many tasks.
     """
-    pairs = (
-        keyed(tx)
-        .where(F.col(value).isNotNull())
-        .groupBy("id_user", value)
-        .agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("b", value_bucket(F.col(value)))
-    )
+    pairs = pairs.withColumn("b", value_bucket(F.col(value)))
     inner = Window.partitionBy("id_user", "b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     running = pairs.withColumn("run", F.sum("c").over(inner))
     # Grouping the window's output reuses its (id_user, b) partitioning.

@@ -16,6 +16,7 @@ from riskframe.functions import (
 )
 from riskframe.operators import aggregates as agg
 from riskframe.operators.windows import min_gap
+from riskframe.session import materialize
 from riskframe.sources.tables import distinct_users
 
 FILLED_CATEGORIES = ["gender", "reg_country", "traffic_type", "domain"]
@@ -27,15 +28,18 @@ def attempt_features(users: DataFrame, tx: DataFrame) -> DataFrame:
 
     Combines the map-side aggregates, the value-level distinct counts and
     modes, registration-country matches, the exact median and the minimum gap.
+    The attempts are read three times: for the aggregates, for the value counts that the
+    distinct counts, modes, matches and the median share, and for the gaps.
     Each part ends in an aggregate keyed by ``id_user``; the joins between them
     are one row per user on each side. Contains ``first_tx_us`` for the time to
     the first attempt, ``main_card_holder`` and ``card_country_mode``.
     """
-    counts = agg.value_counts(tx)
+    counts = materialize(agg.value_counts(tx, number="amount"), "value-counts")
+    amounts = counts.where("attr = 'amount'").select("id_user", "number", F.col("n").alias("c"))
     parts = [
         agg.value_profile(counts),
         agg.reg_country_matches(counts, users),
-        agg.exact_median(tx),
+        agg.median_of_counts(amounts, "number", "amount_median"),
         min_gap(tx),
     ]
     out = agg.attempt_totals(tx)

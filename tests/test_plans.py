@@ -26,10 +26,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
 
 
 def test_windows_are_partitioned(spark, sf0001):
+    """Only summaries with a row for each range or user bucket have a window of their own."""
     for job in (exploration.rolling_amount_table, exploration.sort_by_user_time, features.min_tx_gap):
-        text = plan_text(job(spark, sf0001))
-        for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", text):
-            assert "id_user" in spec, spec
+        windows = [line for line in plan_text(job(spark, sf0001)).splitlines() if " Window [" in line]
+        assert windows
+        for line in windows:
+            assert re.search(r"\], \[(part|id_user)#\d+L?( ASC NULLS FIRST)?\]", line), line
 
 
 def test_encoder_join_follows_the_broadcast_threshold(spark, sf0001):
@@ -47,3 +49,47 @@ def test_encoder_join_follows_the_broadcast_threshold(spark, sf0001):
         assert sorted(map(repr, large.collect())) == small
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+
+
+def test_user_features_read_the_attempts_three_times(spark, sf0001, monkeypatch):
+    from riskframe import session
+    from riskframe.operators import users, windows
+    from riskframe.plans import inputs
+
+    plans = []
+
+    def watched(df, name="stage"):
+        plans.append(plan_text(df))
+        return session.materialize(df, name)
+
+    monkeypatch.setattr(users, "materialize", watched)
+    monkeypatch.setattr(windows, "materialize", watched)
+    plans.append(plan_text(users.user_tx_features(inputs.users(spark, sf0001), inputs.attempts(spark, sf0001))))
+    assert sum(len(re.findall(r"FileScan parquet.*train_transactions", plan)) for plan in plans) <= 3
+
+
+def test_busy_users_are_split_in_joins(spark, sf0001, tmp_path):
+    from riskframe.operators import attempts
+    from riskframe.plans import inputs
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.files.openCostInBytes": "128m",
+    }
+    # Many files, so that a busy user's rows come from several tasks.
+    inputs.raw_attempts(spark, sf0001).repartition(16).write.parquet(f"{tmp_path}/attempts")
+    tx = spark.read.parquet(f"{tmp_path}/attempts")
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        for operator in (attempts.geo_mismatch_flags, attempts.orphan_transactions):
+            result = operator(inputs.raw_users(spark, sf0001), tx)
+            result.collect()
+            assert "skew=true" in plan_text(result), operator.__name__
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
