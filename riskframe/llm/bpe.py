@@ -14,6 +14,7 @@ import os
 import struct
 import unicodedata
 from collections.abc import Callable, Iterable
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -56,15 +57,26 @@ class Vocabulary:
             self.rank[pair] = rank
             self.parts.setdefault(self.ids[left + right], (*pair, rank))
         self.tails = {token[i:] for token in self.ids for i in range(len(token))}
-        self.fits = lru_cache(1 << 18)(self.stay_apart)
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
         splits = held["pre_tokenizer"]["pretokenizers"]
         self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
         self.marks = regex.compile("|".join(f"({regex.escape(s)})" for s in self.special) or r"(?!)")
         self.letters = byte_letters()
         self.bytes = {letter: byte for byte, letter in enumerate(self.letters)}
 
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all encodings that are remembered."""
+        self.fits = lru_cache(1 << 18)(self.stay_apart)
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
+
+    def fresh(self) -> Vocabulary:
+        """The same vocabulary with a memory of its own, which goes with its user."""
+        own = copy(self)
+        own.forget()
+        return own
+
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The symbols at one edge of ``token`` while it was merged, each with the rank
         of the merge that ended it; ``side`` is 0 for the left and 1 for the right."""
@@ -209,7 +221,8 @@ def encode_documents(
     """
 
     def prepare() -> Callable[[Texts], list]:
-        own = vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        own = vocabulary(path).fresh()
 
         def compute(texts: Texts) -> list:
             ids = own.encode(texts.column.to_pylist())
