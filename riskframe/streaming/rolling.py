@@ -24,6 +24,8 @@ from riskframe.streaming.common import attempt_stream, compact_changes, read_lat
 STREAM_WINDOWS = {"1d": 1, "7d": 7}
 # Day partition of attempts without a parseable time.
 NO_DAY = "1900-01-01"
+# Stands for all batches that a compacted store has folded together.
+FOLDED_BATCH = -1
 OUTPUT_COLUMNS = ["cnt_1d", "cnt_7d", "avg_1d", "avg_7d"]
 
 
@@ -43,6 +45,20 @@ def store_batch(batch: DataFrame, store: str, batch_id: int) -> None:
     )
 
 
+def compact_attempts(spark: SparkSession, store: str, target: str) -> None:
+    """Write the attempt store to the new folder ``target`` with few files a day.
+
+    Every batch adds files to the days it touches. Stop the stream, compact its store, and
+    start it again with ``target`` in place of ``store``. The latest batch stays apart,
+    because a restarted stream may replay it.
+    """
+    table = spark.read.parquet(store)
+    last = table.agg(F.max("batch").alias("batch")).first()["batch"]
+    batch = F.when(F.col("batch") == last, last).otherwise(FOLDED_BATCH)
+    folded = table.withColumn("batch", batch.cast("long")).hint("rebalance", "day", "batch")
+    folded.write.partitionBy("day", "batch").parquet(target)
+
+
 def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, changes: str) -> None:
     """Fold one micro-batch into the attempt store and record changed values."""
     batch = batch.persist()

@@ -12,7 +12,7 @@ from riskframe.operators.stats import geo_fraud_segments
 from riskframe.operators.windows import rolling_amounts
 from riskframe.streaming.geo import current_geo_segments, start_geo_segments
 from riskframe.streaming.ingest import start_ingest
-from riskframe.streaming.rolling import current_rolling_counts, start_rolling_counts
+from riskframe.streaming.rolling import compact_attempts, current_rolling_counts, start_rolling_counts
 from riskframe.streaming.user_counts import current_user_counts, start_user_counts
 from tests import fixture
 
@@ -99,3 +99,19 @@ def test_compacted_history_gives_the_same_counts(spark, arrivals):
     compacted = sorted(current_user_counts(spark, f"{base}/changes", f"{base}/compacted").collect())
     assert compacted == plain
     assert {r.id_user: r.tx_count for r in plain}[1] == 4
+
+
+def test_compacted_store_gives_the_same_rolling_counts(spark, arrivals):
+    base = tempfile.mkdtemp(prefix="riskframe-stream-")
+    store = f"{base}/store"
+    # Row by row first, so that there are several batches to fold.
+    for number, rows in enumerate([*([row] for row in arrivals[0]), arrivals[1]]):
+        fixture.raw_transactions(spark, rows).write.mode("append").parquet(f"{base}/source")
+        if number == len(arrivals[0]):
+            compact_attempts(spark, store, f"{base}/compacted")
+            assert spark.read.parquet(f"{base}/compacted").select("batch").distinct().count() == 2
+            store = f"{base}/compacted"
+        start_rolling_counts(spark, f"{base}/source", store, f"{base}/changes", f"{base}/ckpt").awaitTermination()
+    got = current_rolling_counts(spark, f"{base}/changes").select("tx_seq", "cnt_1d", "cnt_7d", "avg_1d", "avg_7d")
+    want = rolling_amounts(all_rows(spark), {"1d": 1, "7d": 7}).select(got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
