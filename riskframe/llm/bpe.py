@@ -62,7 +62,6 @@ class Vocabulary:
         self.marks = regex.compile("|".join(f"({regex.escape(s)})" for s in self.special) or r"(?!)")
         self.letters = byte_letters()
         self.bytes = {letter: byte for byte, letter in enumerate(self.letters)}
-
         self.forget()
 
     def forget(self) -> None:

@@ -282,6 +282,9 @@ def drop_near_duplicates(
     own, names = numbered(docs)
     prints = materialize(add_fingerprints(own, shingle_words, names[text]), "fingerprints")
     groups = group_fingerprints(prints, max_bits, names[doc_id]).where("first")
+    groups = groups.select(F.col("fingerprint").alias("own print"), "component_id")
+    # Joined by id too, so that the copies of one text are spread over tasks.
     same_id = F.col(names[doc_id]).eqNullSafe(F.col("component_id"))
-    kept = prints.join(groups, "fingerprint").where(same_id).dropDuplicates(["fingerprint"])
+    kept = prints.join(groups, (F.col("fingerprint") == F.col("own print")) & same_id)
+    kept = kept.dropDuplicates(["fingerprint", names[doc_id]])
     return kept.select(*names.values()).toDF(*docs.columns)
