@@ -49,7 +49,8 @@ def units(text: Column) -> Column:
         return F.sha2(F.trim(F.regexp_replace(unit, r"\s+", " ")), 256)
 
     def parts(separator: str, kind: str) -> Column:
-        return F.transform(F.split(text, separator), lambda u: F.struct(digest(u).alias("digest"), F.lit(kind).alias("part")))
+        part = F.lit(kind).alias("part")
+        return F.transform(F.split(text, separator), lambda u: F.struct(digest(u).alias("digest"), part))
 
     whole = F.array(F.struct(digest(text).alias("digest"), F.lit("text").alias("part")))
     return F.concat(whole, parts(r"\n *\n", "paragraph"), parts(r"\n", "line"))

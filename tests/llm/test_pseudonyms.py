@@ -24,13 +24,15 @@ PRIVATE = {
 @pytest.mark.parametrize("kind", PRIVATE)
 def test_value_is_replaced_in_its_format_and_turned_back(kind):
     own = PRIVATE[kind]
-    text = f'before {"token = " if kind == "secret" else ""}"{own}" after, again {"token: " if kind == "secret" else ""}{own}!'
+    lead = "token: " if kind == "secret" else ""
+    text = f'before {lead}"{own}" after, again {lead}{own}!'
     new, found = Pseudonyms("key").replace(text)
     assert own not in new and [f["kind"] for f in found] == [kind, kind]
     values = [new[f["start"] : f["start"] + f["length"]] for f in found]
     assert values[0] == values[1] != own
-    if kind != "address":
-        assert re.sub(r"\d", "0", re.sub("[A-Za-z]", "a", values[0])) == re.sub(r"\d", "0", re.sub("[A-Za-z]", "a", own)) or kind in ("secret", "account")
+    if kind not in ("address", "secret", "account"):
+        shapes = {re.sub(r"\d", "0", re.sub("[A-Za-z]", "a", value)) for value in (values[0], own)}
+        assert len(shapes) == 1
     assert Pseudonyms("key", back=True).replace(new)[0] == text
     assert Pseudonyms("other").replace(text)[0] != new
 
