@@ -28,27 +28,19 @@ ENCODER_SCHEMA = T.StructType(
 
 @dataclass
 class TargetEncoding:
-    """Fitted encodings: the long table, the prior and per-feature row counts."""
+    """Fitted encodings: the long table, the prior and the encoded columns."""
 
     table: DataFrame
     prior: float
-    sizes: dict[str, int]
     columns: dict[str, str]
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: dict[str, str] | None = None) -> "TargetEncoding":
         """Rebuild an encoding from a stored table (for example one read back)."""
         table = materialize(table.select(*ENCODER_SCHEMA.fieldNames()), "encodings")
-        # One row per feature: its category count, and the prior's mean.
-        summary = table.groupBy("feature").agg(
-            F.count(F.lit(1)).alias("rows"), F.max("mean").alias("mean")
-        ).collect()
-        counts = {r["feature"]: int(r["rows"]) for r in summary}
-        prior = next(
-            (float(r["mean"]) for r in summary if r["feature"] == schemas.GLOBAL_MEAN and r["mean"] is not None),
-            0.0,
-        )
-        return cls(table, prior, counts, dict(columns or schemas.ENCODED_COLUMNS))
+        overall = table.where(F.col("feature") == schemas.GLOBAL_MEAN).select("mean").first()
+        prior = float(overall["mean"]) if overall and overall["mean"] is not None else 0.0
+        return cls(table, prior, dict(columns or schemas.ENCODED_COLUMNS))
 
 
 def fit_target_encoding(

@@ -1,8 +1,8 @@
 """Jobs that write outputs: feature tables, reports, manifest and encodings.
 
 Each run publishes a new folder that takes the place of the one before. A feature
-table's folder holds ``table/`` (CSV with a header), ``features_list/`` (a JSON array of
-the feature names) and ``report/`` (CSV, a row for each column).
+table's folder holds ``table/`` (CSV with a header) and ``features_list/`` (a JSON array of
+the feature names). The column reports of both tables are an output of their own.
 """
 
 from __future__ import annotations
@@ -63,12 +63,11 @@ def manifest_names(table: DataFrame) -> list[str]:
 
 
 def publish_table(spark: SparkSession, split: str, table: DataFrame, source: str) -> DataFrame:
-    """Write a feature table with its manifest and report, and read the table back."""
+    """Write a feature table with its manifest, and read the table back."""
     path = new_output(spark, f"{split}_features")
     write_csv(table, f"{path}/table")
     written = read_csv(spark, f"{path}/table", feature_table_schema(split == "train"))
     write_name_list(spark, manifest_names(table), f"{path}/features_list")
-    write_csv(column_report(written), f"{path}/report")
     publish(spark, f"{split}_features", path, source)
     return written
 
@@ -123,13 +122,14 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Entry point: write every feature output and return both column reports."""
-    train_features(spark, folder)
-    test_features(spark, folder)
+    tables = {"train": train_features(spark, folder), "test": test_features(spark, folder)}
+    path = new_output(spark, "feature_reports")
     reports = []
-    for split in ("train", "test"):
-        path = current_output(spark, f"{split}_features")
-        report = read_csv(spark, f"{path}/report", REPORT_SCHEMA)
+    for split, table in tables.items():
+        write_csv(column_report(table), f"{path}/{split}")
+        report = read_csv(spark, f"{path}/{split}", REPORT_SCHEMA)
         reports.append(report.select(F.lit(split).alias("split"), "*"))
+    publish(spark, "feature_reports", path, training_files(spark, folder))
     return reports[0].unionByName(reports[1])
 
 

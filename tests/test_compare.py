@@ -15,7 +15,8 @@ FEATURES = ["a", "b"]
 
 def table(spark, seed: int, n: int):
     draw = random.Random(seed)
-    rows = [(draw.choice([0.0, 0.5, 1e-9, draw.random() * seed]), draw.randrange(5), int(draw.random() < 0.3)) for _ in range(n)]
+    values = ([0.0, 0.5, 1e-9, draw.random() * seed] for _ in range(n))
+    rows = [(draw.choice(own), draw.randrange(5), int(draw.random() < 0.3)) for own in values]
     return rows, spark.createDataFrame(rows, "a double, b int, is_fraud int")
 
 
@@ -64,7 +65,8 @@ def test_review_tradeoff_and_auc(spark):
 
 def test_same_trees_however_the_rows_are_partitioned(spark):
     _, frame = table(spark, 5, 400)
-    trees = [train_classifier(part, FEATURES, rounds=3).toDebugString.split("\n", 1)[1] for part in (frame.repartition(3), frame.repartition(11, "b"))]
+    parts = (frame.repartition(3), frame.repartition(11, "b"))
+    trees = [train_classifier(part, FEATURES, rounds=3).toDebugString.split("\n", 1)[1] for part in parts]
     assert trees[0] == trees[1]
 
 

@@ -27,7 +27,7 @@ def test_second_run_replaces_the_first(spark, sf0001):
     second = current_output(spark, "train_features")
     assert second != first and "stray" not in " ".join(os.listdir(os.path.join(second, "table")))
     assert sorted(map(repr, again.collect())) == rows
-    assert contents(second) == {"table/.csv", "features_list/.txt", "report/.csv"} == contents(first)
+    assert contents(second) == {"table/.csv", "features_list/.txt"} == contents(first)
 
 
 def test_scoring_uses_the_saved_encodings(spark, sf0001):
