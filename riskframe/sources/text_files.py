@@ -44,13 +44,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV part files with a header, replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
+    """Write ``df`` as CSV part files with a header to the new folder ``path``."""
+    df.write.options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write ``df`` as JSON Lines, replacing ``path``; text stays UTF-8 as is."""
-    df.write.mode("overwrite").json(path)
+    """Write ``df`` as JSON Lines to the new folder ``path``; text stays UTF-8 as is."""
+    df.write.json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -64,7 +64,7 @@ def write_name_list(spark: SparkSession, names: list[str], path: str) -> None:
     schema, not by the data.
     """
     text = json.dumps(list(names), ensure_ascii=False, indent=2)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
 
 
 def read_name_list(spark: SparkSession, path: str) -> DataFrame:

@@ -41,7 +41,7 @@ def latest_by_key(changes: DataFrame, key: str, columns: list[str]) -> DataFrame
 
 
 def compact_changes(spark: SparkSession, changes: str, key: str, columns: list[str], target: str) -> int | None:
-    """Fold the latest version of every key into one table at ``target``.
+    """Fold the latest version of every key into one table in the new folder ``target``.
 
     Returns the last batch id folded in (None when there are no changes yet).
     Readers then combine ``target`` with the batches after it, so they no
@@ -52,7 +52,7 @@ def compact_changes(spark: SparkSession, changes: str, key: str, columns: list[s
     if last is None:
         return None
     folded = latest_by_key(table.where(F.col("batch") <= last), key, columns)
-    folded.withColumn("batch", F.lit(last).cast("long")).write.mode("overwrite").parquet(target)
+    folded.withColumn("batch", F.lit(last).cast("long")).write.parquet(target)
     return int(last)
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import types as T
 
 from riskframe.operators.encoding import ENCODER_SCHEMA, TargetEncoding
@@ -42,7 +45,9 @@ def test_csv_round_trip_keeps_text(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     path = tempfile.mkdtemp(prefix="riskframe-csv-") + "/out"
     write_csv(df, path)
-    write_csv(df, path)
+    # What a path already holds is never replaced.
+    with pytest.raises(AnalysisException):
+        write_csv(df.limit(1), path)
     assert sorted(read_csv(spark, path, SCHEMA).collect()) == sorted(df.collect())
 
 
