@@ -6,7 +6,6 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
-
 from pyspark.sql import types as T
 
 from riskframe.operators.encoding import ENCODER_SCHEMA, TargetEncoding
