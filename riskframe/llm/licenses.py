@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.license_texts import NAMES, OPENINGS, TITLES, WHOLE
 
-# Every known text holds one of these, in lower case, so other texts need no closer look.
-TELLING = "licen[sc]e|permission|redistribution"
-
 # Copyright lines name years and holders, not terms.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright|\(c\)|©)[^\n]*(?:\n|$)"
 
@@ -56,12 +53,17 @@ def units(text: Column) -> Column:
     return F.concat(whole, parts(r"\n *\n", "paragraph"), parts(r"\n", "line"))
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``digest`` of every known text and notice."""
+def known_texts() -> list[tuple[str, str]]:
+    """Every known text and notice after the licence that it stands for."""
     texts = list(WHOLE.items())
     texts += [(name, f"{title}\n\n{WHOLE[name]}") for name, title in TITLES.items()]
     texts += [(name, f"{opening} {full}") for name, fulls in NAMES.items() for full in fulls for opening in OPENINGS]
-    table = spark.createDataFrame(texts, "license string, text string")
+    return texts
+
+
+def known_licenses(spark: SparkSession) -> DataFrame:
+    """``license`` and ``digest`` of every known text and notice."""
+    table = spark.createDataFrame(known_texts(), "license string, text string")
     digest = units(canonical(F.col("text")))[0]["digest"]
     return table.select("license", digest.alias("digest")).distinct()
 
@@ -74,11 +76,11 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     Null and empty texts hold none; rows without a licence aren't returned.
     """
     own = F.col(text)
-    likely = docs.where(F.lower(own).rlike(TELLING)).select(F.col(doc_id), units(canonical(own)).alias("units"))
+    digests = docs.where(own.isNotNull()).select(F.col(doc_id), units(canonical(own)).alias("units"))
     # One digest counts once for each row, as its largest part.
     largest = F.filter(
         F.transform("units", lambda u, i: F.struct(u["digest"], u["part"], i.alias("place"))),
         lambda u: F.array_position(F.col("units")["digest"], u["digest"]) == u["place"] + 1,
     )
-    found = likely.select(doc_id, F.inline(largest)).join(F.broadcast(known_licenses(docs.sparkSession)), "digest")
+    found = digests.select(doc_id, F.inline(largest)).join(F.broadcast(known_licenses(docs.sparkSession)), "digest")
     return found.select(doc_id, "license", "part")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskframe.llm.license_texts import WHOLE
-from riskframe.llm.licenses import find_licenses
+from riskframe.llm.licenses import find_licenses, known_texts
 from tests.llm.rows import ODD, documents, prose
 
 MIT = WHOLE["MIT"]
@@ -37,5 +37,11 @@ def test_each_notice_is_listed_once(found):
     assert len(found) == len(set(found)) == sum(len(expected) for _, expected in CASES)
 
 
+def test_every_known_text_is_found_on_its_own(spark):
+    known = known_texts()
+    found = find_licenses(documents(spark, [text for _, text in known])).collect()
+    assert {(r.doc_id, r.license) for r in found if r.part == "text"} == {(i, name) for i, (name, _) in enumerate(known)}
+
+
 def test_empty_table(spark):
     assert find_licenses(documents(spark, [MIT]).limit(0)).count() == 0
