@@ -4,8 +4,7 @@ A word speaks for a language by its character n-grams, framed so that affixes di
 from what stands inside, and by itself if it is in the lexicon. Learned transitions tell
 how likely the next word is in another language. Forward-backward gives the probability
 of each language for each word, also where languages are mixed. The language of a text is
-the one that it both opens and closes in, whatever it quotes between; if these differ, the
-one with most words.
+the one with the highest sum of these over all words.
 """
 
 from __future__ import annotations
@@ -30,9 +29,6 @@ RUN = 56
 CONTEXT = 4
 LENGTH = RUN + 2 * CONTEXT
 
-# Words at either end that tell the main language.
-EDGE = 20
-
 # At most so many labelled documents of each language are learned from, in so many made-up
 # sequences that change the language at about one word in twenty.
 SAMPLE_PER_LANGUAGE = 300
@@ -134,10 +130,7 @@ class LanguageModel:
         filled = np.flatnonzero(np.diff(words.first))
         totals = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(chances, axis=0, dtype=np.float64)])
         begin, end = words.first[:-1][filled], words.first[1:][filled]
-        edge = np.minimum(EDGE, end - begin)
-        opening = (totals[begin + edge] - totals[begin]).argmax(axis=1)
-        closing = (totals[end] - totals[end - edge]).argmax(axis=1)
-        main = np.where(opening == closing, opening, (totals[end] - totals[begin]).argmax(axis=1))
+        main = (totals[end] - totals[begin]).argmax(axis=1)
         means = (totals[end, main] - totals[begin, main]) / (end - begin)
         best = chances.argmax(axis=1)
         owner = np.repeat(np.arange(len(texts)), np.diff(words.first))

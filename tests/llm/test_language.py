@@ -6,8 +6,10 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from riskframe.llm import language
+from riskframe.llm.batches import Texts
 from riskframe.llm.language import LanguageModel, train
 from tests.llm.rows import ODD, documents
 
@@ -57,6 +59,12 @@ def test_mixed_texts_are_labelled_by_word(spark):
     assert all(0 <= r.language_share <= 1 for r in rows)
 
 
+def test_language_is_that_of_most_words_whatever_stands_at_the_ends():
+    page = " ".join([speech("aa", 910, 25), speech("bb", 911, 2000), speech("aa", 912, 25)])
+    names, shares, _ = model().describe(Texts(pa.array([page])))
+    assert names == ["bb"] and shares[0] > 0.9
+
+
 def test_learning_from_few_rows(spark):
     docs = spark.createDataFrame(
         [(speech("aa", 1, 50), "aa"), (speech("aa", 2, 50), None), (None, "bb"), (speech("cc", 1, 50), "cc")],
