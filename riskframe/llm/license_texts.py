@@ -1,4 +1,10 @@
-"""Texts by which licences are known, under their SPDX identifiers."""
+"""Texts by which licences are known, under their SPDX identifiers.
+
+Licences of many pages are kept as files in ``license_files``.
+"""
+
+import re
+from importlib.resources import files
 
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
 INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
@@ -110,3 +116,15 @@ NAMES = {
     "CC-BY-NC-4.0": ("CC-BY-NC-4.0", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
     "CC-BY-ND-4.0": ("CC-BY-ND-4.0", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
 }
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The licences in ``license_files``: as they are, without the appendix on how to use
+    them, and without the title and address above the terms."""
+    out = []
+    for file in sorted(files("riskframe.llm").joinpath("license_files").iterdir(), key=lambda f: f.name):
+        full = file.read_text(encoding="utf-8")
+        terms = re.split("(?<=END OF TERMS AND CONDITIONS)", full)[0]
+        body = terms[max(0, terms.find("Everyone is permitted to copy")) :]
+        out += [(file.name.removesuffix(".txt"), text) for text in dict.fromkeys((full, terms, body))]
+    return out

@@ -10,17 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.license_texts import NAMES, OPENINGS, TITLES, WHOLE
-
-# Copyright lines name years and holders, not terms.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright|\(c\)|©)[^\n]*(?:\n|$)"
+from riskframe.llm.license_texts import NAMES, OPENINGS, TITLES, WHOLE, full_texts
+
+# Copyright lines name years and holders, not terms. Where terms mention copyright, or have
+# a clause (c), a line can begin alike; it goes on with one of these.
+TERMS = (
+    r"also|and|are|disclaimer|doctrines|holders?(?! *:)|if|interest|laws?|licen[sc]e|like|line|notices?|of|on|or"
+    r"|owner(?:ship)?(?! *:)|patent|permission|representations|resulting|statement|the\s+(?:library|licenses|software)"
+    r"|those|treaty|under|you"
+)
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b|\(c\)|©)(?![^\p{L}\p{N}]+(?:" + TERMS + r")\b)[^\n]*(?:\n|$)"
+)
 
 # Different spellings that mean the same, applied in this order.
 EQUIVALENT = (
-    (r"all rights reserved", " "),
+    (r"all\s+rights\s+reserved", " "),
     (r"https?://", " "),
     (r"licence", "license"),
-    (r"\bv(?:ersion|er)?[. ]*(?=\d)", " "),
+    (r"\bv(?:ersion|er)?[.\s]*(?=\d)", " "),
     (r"(?<=\d)\.0(?!\d)", " "),
     (r"&", " and "),
     (r"favour", "favor"),
@@ -58,7 +66,7 @@ def known_texts() -> list[tuple[str, str]]:
     texts = list(WHOLE.items())
     texts += [(name, f"{title}\n\n{WHOLE[name]}") for name, title in TITLES.items()]
     texts += [(name, f"{opening} {full}") for name, fulls in NAMES.items() for full in fulls for opening in OPENINGS]
-    return texts
+    return texts + full_texts()
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import textwrap
+
 import pytest
 
-from riskframe.llm.license_texts import WHOLE
+from riskframe.llm.license_texts import WHOLE, full_texts
 from riskframe.llm.licenses import find_licenses, known_texts
 from tests.llm.rows import ODD, documents, prose
 
@@ -43,5 +46,21 @@ def test_every_known_text_is_found_on_its_own(spark):
     assert {(r.doc_id, r.license) for r in found if r.part == "text"} == {(i, name) for i, (name, _) in enumerate(known)}
 
 
+def test_full_texts_are_found_at_any_line_width(spark):
+    full = full_texts()
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= {n for n, _ in full}
+
+    def filled(text: str, width: int) -> str:
+        # A copyright line stays a line of its own, as in any copy.
+        parts = re.split(r"\n\s*\n", text)
+        return "\n\n".join(p if "copyright (c)" in p.lower() else textwrap.fill(p, width) for p in parts)
+
+    texts = [filled(text, width) for width in (50, 90) for _, text in full]
+    found = find_licenses(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.license) for r in found if r.part == "text"} == {
+        (i, full[i % len(full)][0]) for i in range(len(texts))
+    }
+
+
 def test_empty_table(spark):
     assert find_licenses(documents(spark, [MIT]).limit(0)).count() == 0
