@@ -1,17 +1,30 @@
 """Licences of texts, looked up by the digest of their canonical form.
 
 Case, punctuation, line breaks, copyright lines and equivalent spellings don't change what
-a licence says, so they are normalised before hashing. Looked up are the whole text, each
-paragraph and each line: a licence can be a text of its own or a notice in another.
+a licence says, so they are normalised before hashing. A licence can be a text of its own
+or stand in another: looked up is every run of whole lines that begins and ends like a
+known text and has as many words.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import defaultdict
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.batches import Texts, add_text_columns
 from riskframe.llm.license_texts import NAMES, OPENINGS, TITLES, WHOLE, full_texts
 
+# So many words at either end of a run are compared before it is hashed.
+EDGE = 3
+
+# What a licence can be of a text, from the largest part to the smallest.
+PARTS = ("text", "paragraph", "line")
+
 # Copyright lines name years and holders, not terms. Where terms mention copyright, or have
 # a clause (c), a line can begin alike; it goes on with one of these.
 TERMS = (
@@ -47,18 +60,48 @@ def canonical(text: Column) -> Column:
     return out
 
 
-def units(text: Column) -> Column:
-    """Digests of a canonical text as a whole, of its paragraphs and of its lines."""
-
-    def digest(unit: Column) -> Column:
-        return F.sha2(F.trim(F.regexp_replace(unit, r"\s+", " ")), 256)
-
-    def parts(separator: str, kind: str) -> Column:
-        part = F.lit(kind).alias("part")
-        return F.transform(F.split(text, separator), lambda u: F.struct(digest(u).alias("digest"), part))
-
-    whole = F.array(F.struct(digest(text).alias("digest"), F.lit("text").alias("part")))
-    return F.concat(whole, parts(r"\n *\n", "paragraph"), parts(r"\n", "line"))
+def digest(words: list[str]) -> bytes:
+    return hashlib.sha256(" ".join(words).encode()).digest()
+
+
+class KnownLicenses:
+    """Digests of known texts. ``texts`` are pairs of a licence and a canonical text."""
+
+    def __init__(self, texts: list[tuple[str, str]]):
+        self.names: dict[bytes, str] = {}
+        self.shapes: dict[tuple, set] = defaultdict(set)
+        for name, text in texts:
+            words = text.split()
+            self.names[digest(words)] = name
+            self.shapes[tuple(words[:EDGE])].add((len(words), tuple(words[-EDGE:])))
+        heads = "|".join(r"\s+".join(head) for head in sorted(self.shapes))
+        self.head = re.compile(rf"^ *(?:{heads})\b", re.MULTILINE)
+
+    def find(self, text: str) -> list[dict]:
+        """Each licence in a canonical text, with the largest part that is the licence."""
+        if not self.head.search(text):
+            return []
+        # Where lines begin and end, in words, and whether paragraphs do so too.
+        words, begins, ends, blank = [], {}, {}, True
+        for line in text.split("\n"):
+            own = line.split()
+            if own:
+                begins[len(words)] = blank
+                words += own
+            ends[len(words)] = not own
+            blank = not own
+        ends[len(words)] = True
+        found: dict[str, int] = {}
+        for start, opens in begins.items():
+            for size, tail in self.shapes.get(tuple(words[start : start + EDGE]), ()):
+                end = start + size
+                if end not in ends or tuple(words[end - EDGE : end]) != tail:
+                    continue
+                name = self.names.get(digest(words[start:end]))
+                if name:
+                    part = 0 if size == len(words) else 1 if opens and ends[end] else 2
+                    found[name] = min(part, found.get(name, part))
+        return [{"license": name, "part": PARTS[part]} for name, part in found.items()]
 
 
 def known_texts() -> list[tuple[str, str]]:
@@ -69,26 +112,24 @@ def known_texts() -> list[tuple[str, str]]:
     return texts + full_texts()
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``digest`` of every known text and notice."""
+def known_licenses(spark: SparkSession) -> KnownLicenses:
     table = spark.createDataFrame(known_texts(), "license string, text string")
-    digest = units(canonical(F.col("text")))[0]["digest"]
-    return table.select("license", digest.alias("digest")).distinct()
+    return KnownLicenses([tuple(row) for row in table.select("license", canonical(F.col("text"))).collect()])
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``license`` and ``part`` for every licence that a text holds.
 
     ``part`` is the largest part that is the licence: ``text`` for the whole, else
-    ``paragraph`` or ``line``. A notice that a text repeats is listed once.
-    Null and empty texts hold none; rows without a licence aren't returned.
+    ``paragraph`` or ``line`` for one or more of these. A licence that a text repeats is
+    listed once. Null and empty texts hold none; rows without a licence aren't returned.
     """
-    own = F.col(text)
-    digests = docs.where(own.isNotNull()).select(F.col(doc_id), units(canonical(own)).alias("units"))
-    # One digest counts once for each row, as its largest part.
-    largest = F.filter(
-        F.transform("units", lambda u, i: F.struct(u["digest"], u["part"], i.alias("place"))),
-        lambda u: F.array_position(F.col("units")["digest"], u["digest"]) == u["place"] + 1,
-    )
-    found = digests.select(doc_id, F.inline(largest)).join(F.broadcast(known_licenses(docs.sparkSession)), "digest")
-    return found.select(doc_id, "license", "part")
+    known = known_licenses(docs.sparkSession)
+
+    def prepare() -> Callable[[Texts], list]:
+        return lambda texts: [[known.find(own) for own in texts.column.to_pylist()]]
+
+    rows = docs.where(F.col(text).isNotNull()).select(doc_id, canonical(F.col(text)).alias("canonical text"))
+    fields = "`found licenses` array<struct<license: string, part: string>>"
+    found = add_text_columns(rows, prepare, fields, "canonical text", [doc_id])
+    return found.select(doc_id, F.inline("found licenses"))

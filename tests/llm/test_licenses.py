@@ -12,6 +12,8 @@ from riskframe.llm.licenses import find_licenses, known_texts
 from tests.llm.rows import ODD, documents, prose
 
 MIT = WHOLE["MIT"]
+HEADER = "# Copyright 2020 Some Holder\n#\n" + textwrap.indent(WHOLE["Apache-2.0"], "# ", lambda line: True)
+GPL = next(text for name, text in full_texts() if name == "GPL-3.0-only")
 CASES = [
     (MIT, {("MIT", "text")}),
     ("MIT License\n\nCopyright (c) 2020 Some Holder\nAll rights reserved.\n\n" + MIT.upper().replace("\n", "\r\n"), {("MIT", "text")}),
@@ -22,6 +24,10 @@ CASES = [
     (prose(3, 30) + "\n\nThis work is licensed under the\nGNU General Public License, version 3.", {("GPL-3.0-only", "paragraph")}),
     ("SPDX-License-Identifier: CC-BY-NC-4.0", {("CC-BY-NC-4.0", "text")}),
     ("They lost their licence to fish.", set()),
+    (f"#!/bin/sh\n{HEADER}\n\necho {prose(4, 30)}", {("Apache-2.0", "paragraph")}),
+    (f"{HEADER}\nimport os\n", {("Apache-2.0", "line")}),
+    (f"{prose(5, 30)}\n\n## License\n\n{MIT}\n", {("MIT", "paragraph")}),
+    (f"{MIT}\n\n{prose(6, 30)}\n\n{GPL}\n\n{prose(7, 30)}", {("MIT", "paragraph"), ("GPL-3.0-only", "paragraph")}),
 ]
 
 
