@@ -27,19 +27,40 @@ ROUNDS = 8
 TELLING = np.zeros(256, bool)
 TELLING[list(b"0123456789@=:")] = True
 
+# Names of the months in English, German, French and Spanish, in full and cut short.
+MONTHS = [
+    names.split()
+    for names in (
+        "january february march april may june july august september october november december",
+        "jan feb mar apr may jun jul aug sep oct nov dec",
+        "jan feb mar apr may jun jul aug sept oct nov dec",
+        "januar februar märz april mai juni juli august september oktober november dezember",
+        "jan feb mär apr mai jun jul aug sep okt nov dez",
+        "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+        "janv févr mars avr mai juin juil août sept oct nov déc",
+        "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+        "ene feb mar abr may jun jul ago sep oct nov dic",
+    )
+]
+NAME = "|".join(sorted({name for names in MONTHS for name in names}, key=len, reverse=True))
+MONTH = rf"(?:{NAME})\b\.?"
+DAY_PART = re.compile(rf"\d+|{NAME}", re.IGNORECASE)
+
 PATTERN = re.compile(
-    r"""
+    rf"""
     (?P<lead>\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b["']?\s*[:=]\s*["']?)
-        (?P<secret>[A-Za-z0-9+/_-]{8,})
-    | (?P<key>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b)
-    | (?<![\w.+-])(?P<email>[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
-    | (?<![\w+])(?P<phone>\+\d{1,3}(?:[ .-]?\(\d{2,4}\)|[ .-]?\d{2,4})(?:[ .-]?\d{2,4}){1,3}
-        | \(\d{3}\)[ ]?\d{3}-\d{4} | \d{3}-\d{3}-\d{4})(?!\d)
-    | (?<![\w.-])(?P<card>\d{13,19} | \d{4}([ -])\d{4}\7\d{4}\7\d{4} | \d{4}[ -]\d{6}[ -]\d{5})(?!\w)
-    | (?<![\w.])(?P<address>(?:\d{1,3}\.){3}\d{1,3})(?!\w|\.\d)
-    | (?<![\w-])(?P<social>\d{3}-\d{2}-\d{4})(?![\w-])
-    | (?<![\w./-])(?P<day>\d{4}([-/.])\d\d\11\d\d | \d\d([-/.])\d\d\12\d{4})(?!\d|[-/.]\d)
-    | \b(?P<account>[A-Z]{2}\d{2}[A-Z0-9]{11,30})\b
+        (?P<secret>[A-Za-z0-9+/_-]{{8,}})
+    | (?P<key>\b(?:AKIA|ASIA)[0-9A-Z]{{16}}\b)
+    | (?<![\w.+-])(?P<email>[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}})
+    | (?<![\w+])(?P<phone>\+\d{{1,3}}(?:[ .-]?\(\d{{2,4}}\)|[ .-]?\d{{2,4}})(?:[ .-]?\d{{2,4}}){{1,3}}
+        | \(\d{{3}}\)[ ]?\d{{3}}-\d{{4}} | \d{{3}}-\d{{3}}-\d{{4}})(?!\d)
+    | (?<![\w.-])(?P<card>\d{{13,19}} | \d{{4}}([ -])\d{{4}}\7\d{{4}}\7\d{{4}} | \d{{4}}[ -]\d{{6}}[ -]\d{{5}})(?!\w)
+    | (?<![\w.])(?P<address>(?:\d{{1,3}}\.){{3}}\d{{1,3}})(?!\w|\.\d)
+    | (?<![\w-])(?P<social>\d{{3}}-\d{{2}}-\d{{4}})(?![\w-])
+    | (?<![\w./-])(?P<day>\d{{4}}([-/.])\d\d?\11\d\d? | \d\d?([-/.])\d\d?\12\d{{4}}
+        | \d\d?(?:st|nd|rd|th|er|\.)?[ -]?(?:(?:of|de)[ ])?{MONTH},?[ -]?(?:del?[ ])?\d{{4}}
+        | {MONTH}[ -]?\d\d?(?:st|nd|rd|th)?,?[ -]\d{{4}} | \d{{4}}[ -]{MONTH}[ -]?\d\d?)(?!\d|[-/.]\d)
+    | \b(?P<account>[A-Z]{{2}}\d{{2}}(?:[A-Z0-9]{{11,30}} | (?:[ ][A-Z0-9]{{4}}){{2,7}}(?:[ ][A-Z0-9]{{1,3}})?))\b
     """,
     re.VERBOSE | re.IGNORECASE,
 )
@@ -155,55 +176,86 @@ class Pseudonyms:
         return self.fill(text, f"{self.permute(value, 10**9, 'social', valid):09}")
 
     def day(self, text: str) -> str | None:
-        parts = [int(p) for p in re.split(r"\D", text)]
-        orders = [(0, 1, 2)] if parts[0] > 99 else [(2, 1, 0), (2, 0, 1)]
+        places = list(DAY_PART.finditer(text))
+        own = [place[0] for place in places]
+        named = [part.isalpha() for part in own]
+        names: list[str] = []
+        if any(named):
+            # Some names are the same in several languages; German has a dot after the day.
+            name, german = own[named.index(True)].lower(), bool(re.match(r"\d+\.", text))
+            spoken = [months for months in MONTHS if name in months]
+            if not spoken:
+                return None
+            names = next((months for months in spoken if months[-1].startswith("dez") == german), spoken[0])
+        parts = [names.index(p.lower()) + 1 if p.isalpha() else int(p) for p in own]
+        orders = [(0, 1, 2)] if len(own[0]) == 4 and not named[0] else [(2, 1, 0), (2, 0, 1)]
         for order in orders:
+            if names and not named[order[1]]:
+                continue
             try:
                 day = date(*(parts[i] for i in order))
             except ValueError:
                 continue
             first = date(max(1, day.year // 100 * 100), 1, 1)
             last = date(day.year // 100 * 100 + 99, 12, 31)
-            size = (last - first).days + 1
-
-            def valid(value: int, first: date = first, order: tuple = order) -> bool:
-                # A day up to 12 before the month would be read the other way round.
-                other = date.fromordinal(first.toordinal() + value)
-                return order != (2, 0, 1) or other.day > 12
-
-            new = date.fromordinal(
-                first.toordinal() + self.permute((day - first).days, size, f"day {order} {first}", valid)
-            )
-            values = dict(zip(order, (f"{new.year:04}", f"{new.month:02}", f"{new.day:02}"), strict=True))
-            return self.fill(text, "".join(values[i] for i in range(3)))
+
+            def shape(day: date) -> tuple:
+                # Keeps one digit one digit, and a day that can't be a month such a day, so
+                # that the new date is read the same way in every spelling.
+                return day.day > 9, day.day > 12, day.month > 9
+
+            def valid(value: int, first: date = first, own: tuple = shape(day)) -> bool:
+                return shape(date.fromordinal(first.toordinal() + value)) == own
+
+            moved = self.permute((day - first).days, (last - first).days + 1, f"day {first}", valid)
+            new = date.fromordinal(first.toordinal() + moved)
+            out = text
+            for i, value in sorted(zip(order, (new.year, new.month, new.day), strict=True), reverse=True):
+                spelled = f"{value:0{len(own[i])}}"
+                if named[i]:
+                    spelled = names[value - 1]
+                    spelled = spelled.upper() if own[i].isupper() else spelled.title() if own[i].istitle() else spelled
+                out = out[: places[i].start()] + spelled + out[places[i].end() :]
+            ending = "th" if 10 < new.day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10, "th")
+            out = re.sub(r"(?<=\d)(?:st|nd|rd|th)\b", ending, out, flags=re.IGNORECASE)
+            return out if new.day == 1 else re.sub(r"(?<=\d)er\b", "", out)
         return None
 
     def account(self, text: str) -> str | None:
+        """``text`` may go on with words that aren't part of the number; they stay."""
+
         def rest(number: str) -> int:
             return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97
 
-        if rest(text) != 1:
-            return None
-        body = self.spell(text[4:], "account")
-        return f"{text[:2]}{98 - rest(text[:2] + '00' + body):02}{body}"
+        groups = text.split(" ")
+        for end in range(len(groups), 0, -1):
+            own = "".join(groups[:end])
+            if 15 <= len(own) <= 34 and own.isascii() and rest(own) == 1:
+                body = self.spell(own[4:], "account")
+                new = iter(f"{own[:2]}{98 - rest(own[:2] + '00' + body):02}{body}")
+                return " ".join(["".join(next(new) for _ in group) for group in groups[:end]])
+        return None
 
     def replace(self, text: str) -> tuple[str, list[dict]]:
         """``text`` with pseudonyms, and the kind and place of each."""
         found: list[dict] = []
-        moved = 0
-
-        def pseudonym(match: re.Match) -> str:
-            nonlocal moved
+        out, length, copied, at = [], 0, 0, 0
+        while match := PATTERN.search(text, at):
             kind = "secret" if match["secret"] else match.lastgroup
-            own = match[kind]
+            own, start, at = match[kind], match.start(kind), match.end()
             new = (self.key_id if kind == "key" else getattr(self, kind))(own)
+            if kind == "account":
+                # Spaced numbers keep their length; what follows them can hold other values.
+                at = start + (len(new) if new else 4)
             if new is None:
-                return match[0]
-            found.append({"kind": kind, "start": match.start(kind) + moved, "length": len(new)})
-            moved += len(new) - len(own)
-            return (match["lead"] or "") + new
-
-        return PATTERN.sub(pseudonym, text), found
+                continue
+            end = at if kind == "account" else match.end(kind)
+            out += [text[copied:start], new]
+            length += start - copied
+            found.append({"kind": kind, "start": length, "length": len(new)})
+            length += len(new)
+            copied = end
+        return "".join([*out, text[copied:]]), found
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from riskframe.llm.pseudonyms import Pseudonyms, luhn, pseudonymise
+from riskframe.llm.pseudonyms import DAY_PART, MONTHS, Pseudonyms, luhn, pseudonymise
 from tests.llm.rows import ODD, documents
 
 PRIVATE = {
@@ -37,6 +37,33 @@ def test_value_is_replaced_in_its_format_and_turned_back(kind):
     assert Pseudonyms("other").replace(text)[0] != new
 
 
+SPELLINGS = [
+    ("1985-03-14", ["14.3.1985", "3/14/1985", "14.03.1985", "March 14, 1985", "14th of March 1985", "14 MAR 1985", "14. März 1985"]),
+    ("1990-05-01", ["1.5.1990", "1990-5-1", "May 1, 1990", "1 mai 1990", "1 de mayo de 1990"]),
+    ("DE89370400440532013000", ["DE89 3704 0044 0532 0130 00"]),
+    ("AT611904300234573201", ["AT61 1904 3002 3457 3201"]),
+]
+
+
+@pytest.mark.parametrize(("plain", "others"), SPELLINGS)
+def test_spellings_of_a_value_stay_linked(plain, others):
+    own, back = Pseudonyms("key"), Pseudonyms("key", back=True)
+
+    def value(text: str) -> object:
+        if plain[0].isalpha():
+            return text.replace(" ", "")
+        numbers = [place[0].lower() for place in DAY_PART.finditer(text)]
+        month = next((names.index(n) + 1 for n in numbers for names in MONTHS if n in names), None)
+        return sorted([int(n) for n in numbers if n.isdigit()] + ([month] if month else []))
+
+    for text in others:
+        new, found = own.replace(f"born {text} from here, 4111 1111 1111 1111")
+        assert [f["kind"] for f in found] == ["account" if plain[0].isalpha() else "day", "card"]
+        new = new[found[0]["start"] :][: found[0]["length"]]
+        assert new != text and value(new) == value(own.replace(plain)[0])
+        assert value(back.replace(new)[0]) == value(text)
+
+
 def test_card_numbers_stay_valid_and_invalid_ones_stay():
     own = Pseudonyms("key")
     assert luhn(own.card("4111111111111111")) % 10 == 0
