@@ -1,15 +1,29 @@
 """Jobs ``(spark, folder) -> DataFrame`` that apply the text operators to whole tables.
 
-``folder`` holds ``documents``, ``labels``, ``benchmark`` and ``conversations``, each a
-Parquet file or folder.
+``folder`` holds ``documents``, ``embeddings``, ``labels``, ``benchmark`` and
+``conversations``, each a Parquet file or folder.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, chat, decontaminate, language, licenses, pseudonyms, repetition, simhash, toxicity
+from riskframe.llm import (
+    bpe,
+    chat,
+    codebooks,
+    decontaminate,
+    language,
+    licenses,
+    pseudonyms,
+    repetition,
+    simhash,
+    toxicity,
+)
+from riskframe.session import materialize
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -121,3 +135,22 @@ def chat_digests(events: DataFrame) -> DataFrame:
         F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 8 bytes for every embedding, and the error that it leaves, by itself and
+    summed over the label."""
+    rows = codebooks.to_integers(read(spark, folder, "embeddings"), keep=["vec_id", "label"])
+    books = codebooks.learn_codebooks(rows)
+    coded = materialize(codebooks.add_codes(rows, books), "vector-codes")
+    # Written before the join, so that a label with very many rows can be split.
+    totals = coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    totals = materialize(totals, "label-errors")
+    numbers = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
