@@ -11,6 +11,7 @@ from riskframe import schemas
 from riskframe.functions import email_domain, email_local_part, normalize_name, parse_timestamp
 from riskframe.operators import model, quality, stats
 from riskframe.operators.features import build_feature_table
+from riskframe.operators.ranks import totals_below
 from riskframe.operators.users import registration_calendar
 from riskframe.operators.windows import min_gap, previous_values, rolling_amounts
 from riskframe.sources import load_users
@@ -259,9 +260,19 @@ def test_roc_auc_matches_pair_counting(spark):
     rng = random.Random(7)
     # Invented scores with many ties and a spread of values.
     rows = [(round(rng.random(), rng.choice([1, 2, 6])), rng.randint(0, 1)) for _ in range(400)]
-    got = model.roc_auc(spark.createDataFrame(rows, "s double, is_fraud int"), "s", buckets=16).first()
+    got = model.roc_auc(spark.createDataFrame(rows, "s double, is_fraud int"), "s").first()
     pos = [s for s, y in rows if y == 1]
     neg = [s for s, y in rows if y == 0]
     won = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     assert (got["n_pos"], got["n_neg"]) == (len(pos), len(neg))
     assert got["auc"] == pytest.approx(won / (len(pos) * len(neg)))
+
+
+def test_totals_below_with_many_buckets(spark):
+    rows = [(g, v, (7 * v + g) % 5) for g in (0, 1) for v in range(150)]
+    df = spark.createDataFrame(rows, "g int, v int, n int")
+    got = totals_below(df, "g", "v", ["n"], buckets=16).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.below_n == sum(n for g, v, n in rows if g == r.g and v < r.v)
+        assert r.all_n == sum(n for g, _, n in rows if g == r.g)
