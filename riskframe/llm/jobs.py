@@ -22,6 +22,7 @@ from riskframe.llm import (
     repetition,
     simhash,
     toxicity,
+    vector_duplicates,
 )
 from riskframe.session import materialize
 
@@ -154,3 +155,9 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
         "label_error",
         F.lit(sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicates of every embedding among those with its label; one of each group is kept."""
+    groups = vector_duplicates.link_vectors(read(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
