@@ -1,11 +1,8 @@
 """Time-ordered operators over each user's attempts.
 
-A window partitioned by user sends all attempts of one user to one task, and a user can
-hold a large share of all rows, many at the same instant. Here the rows of all users are
-put into one order, by user, time and load number, and cut into ranges of about equal
-size; a busy user then spans several ranges. The ordered rows are written once, with the
-number of their range. Sums run inside each range, and a summary with one row per range
-carries on what the ranges before it add up to.
+A user can hold a large share of all rows, many at the same instant. So the rows of all
+users are put into one order, by user, time and load number, and cut into ranges
+(``timelines``).
 
 Trailing frames need no range of their own: every attempt also enters the order a second
 time for each width, as a copy at the moment when it leaves the frame. The sum of a frame
@@ -20,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import epoch_micros
 from riskframe.functions.timestamps import MICROS_PER_DAY, MICROS_PER_SECOND
+from riskframe.operators.timelines import in_ranges, scan
 from riskframe.session import materialize
 
 ROLLING_DAYS = {"1d": 1, "7d": 7, "30d": 30}
@@ -40,52 +38,39 @@ def _untimed(tx: DataFrame) -> DataFrame:
     return tx.where(F.col("id_user").isNull() | F.col("timestamp_tr").isNull())
 
 
-def in_ranges(rows: DataFrame) -> DataFrame:
-    """``rows`` written in ranges of the common order, with the range as ``part``."""
-    placed = rows.repartitionByRange(*ORDER).withColumn("part", F.spark_partition_id())
-    return materialize(placed, "ordered-attempts")
-
-
 def attempts_in_ranges(rows: DataFrame) -> DataFrame:
     """Rows that all have a user and a time, ready for running sums and previous values."""
-    return in_ranges(rows.withColumns({"at": epoch_micros("timestamp_tr"), "kind": F.lit(ATTEMPT)}))
-
-
-def running_sums(placed: DataFrame, sums: dict[str, str]) -> DataFrame:
-    """``placed`` with the sum of each column of ``sums`` up to each row, over all users."""
-    inner = Window.partitionBy("part").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    running = placed.withColumns({name: F.sum(c).over(inner) for c, name in sums.items()})
-    totals = placed.groupBy("part").agg(*(F.sum(c).alias(c) for c in sums))
-    # One row per range, so neither this window nor the broadcast grows with the rows.
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select("part", *(F.sum(c).over(earlier).alias(f"_{name}") for c, name in sums.items()))
-    joined = running.join(F.broadcast(carried), "part")
-    whole = {name: F.col(name) + F.coalesce(F.col(f"_{name}"), F.lit(0)) for name in sums.values()}
-    return joined.withColumns(whole).drop(*(f"_{name}" for name in sums.values()))
+    placed = rows.withColumns({"at": epoch_micros("timestamp_tr"), "kind": F.lit(ATTEMPT)})
+    return in_ranges(placed, ORDER, "ordered-attempts")
 
 
 def with_previous(placed: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``placed`` with ``columns`` (source to new name) of the same user's row before."""
-    order = Window.partitionBy("part").orderBy(*ORDER)
-    own = F.struct("id_user", *columns)
-    last = placed.groupBy("part").agg(F.max_by(own, F.struct(*ORDER)).alias("_last"))
-    carried = last.select("part", F.lag("_last").over(Window.orderBy("part")).alias("_carried"))
-    linked = placed.withColumn("_before", F.lag(own).over(order)).join(F.broadcast(carried), "part")
-    before = F.coalesce("_before", "_carried")
-    same = before["id_user"] == F.col("id_user")
-    found = {name: F.when(same, before[c]) for c, name in columns.items()}
-    return linked.withColumns(found).drop("_before", "_carried")
+    own = placed.withColumn("_own", F.struct("id_user", *columns))
+    linked = scan(own, ORDER, latest={"_own": "_before"})
+    same = F.col("_before.id_user") == F.col("id_user")
+    found = {name: F.when(same, F.col("_before")[c]) for c, name in columns.items()}
+    return linked.withColumns(found).drop("_own", "_before")
 
 
 def min_gap(tx: DataFrame) -> DataFrame:
     """Smallest gap in seconds between consecutive timed attempts per user.
 
-    Users with fewer than two timed attempts get null.
+    Users with fewer than two timed attempts get null. Attempts are first counted per
+    instant; gaps are taken within each day of a user, and then between the last instant of
+    a day and the first of the next. So no task gets all attempts of a user.
     """
-    placed = attempts_in_ranges(_timed(tx).select("tx_seq", "id_user", "timestamp_tr"))
-    gap = F.col("at") - F.col("before")
-    seconds = F.min(gap) / F.lit(float(MICROS_PER_SECOND))
-    return with_previous(placed, {"at": "before"}).groupBy("id_user").agg(seconds.alias("min_time_between_tx"))
+    day = F.floor(F.col("at") / MICROS_PER_DAY)
+    instants = _timed(tx).groupBy("id_user", epoch_micros("timestamp_tr").alias("at")).count()
+    instants = instants.withColumn("day", day)
+    before = F.lag("at").over(Window.partitionBy("id_user", "day").orderBy("at"))
+    gap = F.when(F.col("count") > 1, 0).otherwise(F.col("at") - before)
+    days = instants.withColumn("gap", gap).groupBy("id_user", "day").agg(
+        F.min("gap").alias("gap"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
+    since = F.col("first") - F.lag("last").over(Window.partitionBy("id_user").orderBy("day"))
+    seconds = F.min(F.least("gap", "since")) / F.lit(float(MICROS_PER_SECOND))
+    return days.withColumn("since", since).groupBy("id_user").agg(seconds.alias("min_time_between_tx"))
 
 
 def _rolling_timed(tx: DataFrame, windows: dict[str, int] | None = None) -> DataFrame:
@@ -105,9 +90,9 @@ def _rolling_timed(tx: DataFrame, windows: dict[str, int] | None = None) -> Data
         )
 
     events = [event(0, ATTEMPT, list(windows))] + [event(days, COPY, [w]) for w, days in windows.items()]
-    placed = in_ranges(_timed(tx).select(*ROW_KEYS, F.inline(F.array(*events))))
+    placed = in_ranges(_timed(tx).select(*ROW_KEYS, F.inline(F.array(*events))), ORDER, "ordered-attempts")
     sums = {f"{kind}_{w}": f"{kind}_in_{w}" for w in windows for kind in ("count", "sum")}
-    rolled = running_sums(placed, sums).where(F.col("kind") == ATTEMPT)
+    rolled = scan(placed, ORDER, sums).where(F.col("kind") == ATTEMPT)
     means = {
         f"avg_{w}": F.try_divide(F.col(f"sum_in_{w}").cast("double"), F.col(f"count_in_{w}")) for w in windows
     }
@@ -142,7 +127,9 @@ def rolling_with_previous(
     tx: DataFrame, previous: dict[str, str], windows: dict[str, int] | None = None
 ) -> DataFrame:
     """:func:`rolling_amounts` plus chosen columns of the user's preceding row."""
-    return _with_nulls(with_previous(_rolling_timed(tx, windows), previous), tx)
+    # Written, since the previous row takes two passes.
+    rolled = materialize(_rolling_timed(tx, windows), "rolling-amounts")
+    return _with_nulls(with_previous(rolled, previous), tx)
 
 
 def previous_values(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -169,7 +156,7 @@ def runs_of_attempts(rows: DataFrame, gap_seconds: float) -> DataFrame:
     gap = F.col("at") - F.col("before")
     starts = F.coalesce((gap > F.lit(int(gap_seconds * MICROS_PER_SECOND))).cast("long"), F.lit(1).cast("long"))
     placed = materialize(linked.withColumn("starts", starts), "run-starts")
-    return running_sums(placed, {"starts": "run"}).select(*rows.columns, "run")
+    return scan(placed, ORDER, {"starts": "run"}).select(*rows.columns, "run")
 
 
 def user_time_positions(tx: DataFrame) -> DataFrame:
@@ -188,7 +175,7 @@ def user_time_positions(tx: DataFrame) -> DataFrame:
         F.lit(ATTEMPT).alias("kind"),
         F.lit(1).cast("long").alias("one"),
     )
-    numbered = running_sums(in_ranges(rows), {"one": "place"})
+    numbered = materialize(scan(in_ranges(rows, ORDER, "ordered-attempts"), ORDER, {"one": "place"}), "places")
     # Places of different users don't mix, so a user's start is needed once per range.
     spans = numbered.groupBy("part", "id_user").agg(F.min("place").alias("start"))
     first = spans.withColumn("start", F.min("start").over(Window.partitionBy("id_user")))
