@@ -1,15 +1,23 @@
-"""Exploration statistics: country-mismatch segments, crosstabs, chi-square."""
+"""Exploration statistics: segments of attempts and users, crosstabs, chi-square, surges."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions import differs
+from riskframe.functions import differs, equals
+from riskframe.functions.timestamps import MICROS_PER_DAY, epoch_micros
+from riskframe.session import materialize
 
 CHI_SQUARE_FEATURES = ["gender", "reg_country", "traffic_type"]
 MISMATCH_FLAGS = ["mismatch_card_reg", "mismatch_pay_reg", "mismatch_card_pay"]
 
+# A surge is a day with at least so many failures, and so many standard deviations more than
+# the mean of the days before.
+BASELINE_DAYS = 28
+SURGE_FAILS = 5
+SURGE_DEVIATIONS = 3
+
 
 def mismatch_flags(card: str, pay: str, reg: str) -> dict:
     return {
@@ -151,3 +159,51 @@ def chi_square(table: DataFrame) -> DataFrame:
         chi2.alias("chi2"),
         p_value.alias("p_value"),
     )
+
+
+def segment_cube(users: DataFrame, attributes: list[str]) -> DataFrame:
+    """Users and fraud rate for every combination of values, with all subtotals.
+
+    ``users`` has one row per user, and no attribute is null; in the result, null stands for
+    all values together.
+    """
+    counts = users.cube(*attributes).agg(
+        F.count("*").alias("users"), F.count_if(F.col("is_fraud") == 1).alias("fraud_users")
+    )
+    return counts.withColumn("fraud_rate", F.col("fraud_users") / F.col("users"))
+
+
+def decline_surges(
+    tx: DataFrame, days: int = BASELINE_DAYS, min_fails: int = SURGE_FAILS, deviations: float = SURGE_DEVIATIONS
+) -> DataFrame:
+    """Days on which failed payments from a country lie far above its usual level.
+
+    The usual level is the mean of the ``days`` before, in which days without attempts count
+    as zero. The first ``days`` of the table have no full baseline and are left out. Attempts
+    are counted per country and day first, so windows hold a row for each day.
+    """
+    placed = tx.where("payment_country IS NOT NULL AND timestamp_tr IS NOT NULL")
+    day = F.floor(epoch_micros("timestamp_tr") / MICROS_PER_DAY)
+    counts = placed.groupBy("payment_country", day.alias("day")).agg(
+        F.count("*").alias("attempts"), F.count_if(equals("status", "fail")).alias("failed")
+    )
+    counts = materialize(counts, "daily-fails")
+    begin = counts.agg(F.min("day").alias("begin"))
+    before = Window.partitionBy("payment_country").orderBy("day").rangeBetween(-days, -1)
+    total = F.coalesce(F.sum("failed").over(before), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("failed") * F.col("failed")).over(before), F.lit(0))
+    # In whole numbers up to the root, so that equal days have a deviation of exactly zero.
+    levels = counts.withColumns(
+        {"baseline_mean": total / days, "baseline_std": F.sqrt(days * squares - total * total) / days}
+    )
+    surge = (F.col("failed") >= min_fails) & (
+        F.col("failed") > F.col("baseline_mean") + deviations * F.col("baseline_std")
+    )
+    return levels.join(F.broadcast(begin), F.col("day") >= F.col("begin") + days).where(surge).select(
+        "payment_country",
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("day"),
+        "attempts",
+        "failed",
+        "baseline_mean",
+        "baseline_std",
+    )

@@ -29,8 +29,8 @@ def scan(
 ) -> DataFrame:
     """``placed`` with running values over all rows in ``order``, whatever their key.
 
-    ``sums`` maps columns to the names of their sums up to and with each row. ``latest`` maps
-    columns to the names of their last value before each row that isn't null.
+    ``sums`` maps columns to the names of their sums up to and with each row, in which nulls
+    count as zero. ``latest`` maps columns to the names of their last value before each row that isn't null.
     """
     sums, latest = sums or {}, latest or {}
     inner = Window.partitionBy("part").orderBy(*order)
@@ -52,6 +52,7 @@ def scan(
         *(F.last(f"_{name}", ignorenulls=True).over(earlier).alias(f"_{name}") for name in latest.values()),
     )
     joined = running.join(F.broadcast(carried), "part")
-    whole = {name: F.col(name) + F.coalesce(F.col(f"_{name}"), F.lit(0)) for name in sums.values()}
+    # A sum is null as long as a range has only held nulls.
+    whole = {name: F.coalesce(name, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0)) for name in sums.values()}
     whole |= {name: F.coalesce(name, f"_{name}") for name in latest.values()}
     return joined.withColumns(whole).drop(*(f"_{name}" for name in whole))

@@ -45,7 +45,7 @@ def attempt_features(users: DataFrame, tx: DataFrame) -> DataFrame:
     out = agg.attempt_totals(tx)
     for part in parts:
         out = out.join(part, "id_user", "left")
-    creg = 1.0 - F.coalesce(F.col("reg_matches"), F.lit(0)) / F.col("tx_count")
+    creg = (F.col("tx_count") - F.coalesce("reg_matches", F.lit(0))) / F.col("tx_count")
     return out.withColumn("country_CReg_missmatch", creg).drop("reg_matches")
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import cards
+from riskframe.operators import cards, history
+from riskframe.operators.quality import dedup_rows
 from riskframe.plans import inputs
+from riskframe.sources import load_transactions
 
 
 def all_attempts(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +26,21 @@ def fraud_rings(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_testing_runs(spark: SparkSession, folder: str) -> DataFrame:
     return cards.card_testing_runs(inputs.attempts(spark, folder))
+
+
+def attempt_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts delivered twice would count as two failures, so repeats are removed first."""
+    once = dedup_rows(inputs.raw_attempts(spark, folder), keep_first_by="tx_seq")
+    return cards.attempt_sequences(load_transactions(once))
+
+
+def concurrent_card_use(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.concurrent_card_use(load_transactions(all_attempts(spark, folder)))
+
+
+def card_risk_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.card_risk_spread(all_attempts(spark, folder), inputs.raw_users(spark, folder))
+
+
+def followup_state(spark: SparkSession, folder: str) -> DataFrame:
+    return history.state_before(inputs.attempts(spark, folder, "followup"), inputs.attempts(spark, folder))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskframe.functions import email_domain, email_local_part
 from riskframe.functions import parse_timestamp as parse_time
+from riskframe.operators import accounts, patterns, stats
 from riskframe.operators import attempts as ops
-from riskframe.operators import stats
+from riskframe.operators.users import FILLED_CATEGORIES, fill_unknown
 from riskframe.operators.windows import rolling_amounts, rolling_with_previous
 from riskframe.plans import inputs
 from riskframe.sources.published import new_output, publish
+from riskframe.sources.tables import distinct_users
 
 PREVIOUS_MEANS = {"avg_1d": "avg_prev_1d", "avg_7d": "avg_prev_7d"}
 ROLLING_TABLE_COLUMNS = [
@@ -96,3 +100,25 @@ def crosstab(spark: SparkSession, folder: str) -> DataFrame:
 def chi_square(spark: SparkSession, folder: str) -> DataFrame:
     return stats.chi_square(stats.crosstab(inputs.raw_users(spark, folder)))
 
+
+def segment_cube(spark: SparkSession, folder: str) -> DataFrame:
+    raw = inputs.raw_users(spark, folder)
+    users = distinct_users(raw, "is_fraud", "gender", "reg_country", "traffic_type", "email")
+    filled = fill_unknown(users.withColumn("domain", email_domain("email")))
+    return stats.segment_cube(filled, FILLED_CATEGORIES)
+
+
+def decline_surges(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.decline_surges(inputs.attempts(spark, folder))
+
+
+def fraud_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.fraud_patterns(inputs.raw_users(spark, folder), inputs.raw_attempts(spark, folder))
+
+
+def similar_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Over the users of both splits; only training users are known to be fraudsters."""
+    train = distinct_users(inputs.raw_users(spark, folder), "email", "is_fraud")
+    test = distinct_users(inputs.raw_users(spark, folder, "test"), "email").withColumn("is_fraud", F.lit(None).cast("int"))
+    both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    return accounts.similar_accounts(both.withColumn("name", email_local_part("email")))

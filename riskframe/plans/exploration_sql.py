@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the exploration jobs."""
 
-from riskframe.plans.features_sql import TRAIN_TX, TRAIN_USERS
+from riskframe.plans.features_sql import FILL_UNKNOWN, TRAIN_TX, TRAIN_USERS
 
 
 def _rolling_select(windows: list[int]) -> str:
@@ -128,3 +128,39 @@ grid AS (
 SELECT feature, any_value(n) AS n, any_value(r) AS n_categories, any_value(dof) AS dof,
   CASE WHEN any_value(dof) = 0 THEN 0 ELSE sum(pow(CASE WHEN dof = 1 THEN greatest(abs(observed - expected) - 0.5, 0) ELSE abs(observed - expected) END, 2) / expected) END AS chi2
 FROM grid GROUP BY feature"""
+
+SEGMENT_CUBE = f"""SELECT gender, reg_country, traffic_type, domain, count(*) AS users,
+  count(*) FILTER (WHERE is_fraud = 1) AS fraud_users, count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate
+FROM ({FILL_UNKNOWN}) JOIN (SELECT DISTINCT id_user, is_fraud FROM train_users) USING (id_user)
+GROUP BY CUBE (gender, reg_country, traffic_type, domain)"""
+
+DECLINE_SURGES = f"""WITH {TRAIN_TX},
+n AS (SELECT payment_country, ts::DATE AS day, count(*) AS attempts, count(*) FILTER (WHERE status = 'fail') AS failed
+  FROM tx WHERE payment_country IS NOT NULL AND ts IS NOT NULL GROUP BY ALL),
+days AS (SELECT payment_country, unnest(generate_series((SELECT min(day) FROM n), (SELECT max(day) FROM n), INTERVAL 1 DAY))::DATE AS day
+  FROM (SELECT DISTINCT payment_country FROM n)),
+filled AS (SELECT payment_country, day, coalesce(attempts, 0) AS attempts, coalesce(failed, 0) AS failed
+  FROM days LEFT JOIN n USING (payment_country, day)),
+b AS (SELECT *, avg(failed) OVER w AS baseline_mean, stddev_pop(failed) OVER w AS baseline_std, count(*) OVER w AS n
+  FROM filled WINDOW w AS (PARTITION BY payment_country ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT payment_country, day, attempts, failed, baseline_mean, baseline_std FROM b
+WHERE n = 28 AND failed >= 5 AND failed > baseline_mean + 3 * baseline_std"""
+
+FRAUD_PATTERNS = """WITH u AS (SELECT id_user, max(is_fraud) AS fraud, max(reg_country) AS reg_country,
+    max(traffic_type) AS traffic_type FROM train_users GROUP BY id_user),
+i AS (SELECT DISTINCT u.id_user, fraud, item FROM u JOIN (
+    SELECT id_user, 'reg_country=' || reg_country AS item FROM u
+    UNION ALL SELECT id_user, 'traffic_type=' || traffic_type FROM u
+    UNION ALL SELECT id_user, 'card_country=' || card_country FROM train_transactions
+    UNION ALL SELECT id_user, 'card_brand=' || card_brand FROM train_transactions
+    UNION ALL SELECT id_user, 'error_group=' || error_group FROM train_transactions) x USING (id_user)
+  WHERE item IS NOT NULL),
+least AS (SELECT greatest(5, 0.05 * sum(fraud)) AS n, sum(fraud) / count(*) AS rate FROM u),
+f AS (SELECT * FROM i WHERE item IN (SELECT item FROM i GROUP BY item HAVING sum(fraud) >= (SELECT n FROM least))),
+sets AS (SELECT id_user, fraud, [item] AS items FROM f
+  UNION ALL SELECT a.id_user, a.fraud, [a.item, b.item] FROM f a JOIN f b ON a.id_user = b.id_user AND a.item < b.item
+  UNION ALL SELECT a.id_user, a.fraud, [a.item, b.item, c.item] FROM f a JOIN f b ON a.id_user = b.id_user AND a.item < b.item
+    JOIN f c ON c.id_user = b.id_user AND b.item < c.item)
+SELECT items, count(*) AS users, sum(fraud)::BIGINT AS fraud_users,
+  sum(fraud) / count(*) AS fraud_rate, sum(fraud) / count(*) / (SELECT rate FROM least) AS lift
+FROM sets GROUP BY items HAVING sum(fraud) >= (SELECT n FROM least)"""

@@ -43,7 +43,7 @@ def country_mismatch_rates(spark: SparkSession, folder: str) -> DataFrame:
     totals = agg.attempt_totals(tx).select("id_user", "tx_count", "country_CP_missmatch_coef")
     matches = agg.reg_country_matches(agg.value_counts(tx, ["card_country"]), users)
     joined = totals.join(matches, "id_user", "left")
-    creg = 1.0 - F.coalesce(F.col("reg_matches"), F.lit(0)) / F.col("tx_count")
+    creg = (F.col("tx_count") - F.coalesce("reg_matches", F.lit(0))) / F.col("tx_count")
     return joined.select("id_user", "country_CP_missmatch_coef", creg.alias("country_CReg_missmatch"))
 
 

@@ -7,6 +7,7 @@ regular sample.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.plans import cards, cards_sql, exploration, exploration_sql, features, features_sql
 from riskframe.plans import model, model_sql, outputs, outputs_sql, quality, quality_sql
@@ -68,6 +69,12 @@ CASES = [
     (cards.card_sharing, cards_sql.CARD_SHARING),
     (cards.fraud_rings, cards_sql.FRAUD_RINGS),
     (cards.card_testing_runs, cards_sql.CARD_TESTING_RUNS),
+    (cards.attempt_sequences, cards_sql.ATTEMPT_SEQUENCES),
+    (cards.concurrent_card_use, cards_sql.CONCURRENT_CARD_USE),
+    (cards.followup_state, cards_sql.FOLLOWUP_STATE),
+    (cards.card_risk_spread, cards_sql.CARD_RISK_SPREAD),
+    (exploration.segment_cube, exploration_sql.SEGMENT_CUBE),
+    (exploration.decline_surges, exploration_sql.DECLINE_SURGES),
     (model.roc_auc, model_sql.ROC_AUC),
     (model.f1_score, model_sql.F1_SCORE),
 ]
@@ -94,6 +101,12 @@ def test_job_matches_expected_sql_on_sample(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
+def test_fraud_patterns(spark, odd):
+    found = exploration.fraud_patterns(spark, odd).withColumn("items", F.array_join("items", " + "))
+    as_text = f"SELECT * REPLACE (array_to_string(items, ' + ') AS items) FROM ({exploration_sql.FRAUD_PATTERNS})"
+    assert_same(found, odd, as_text)
+
+
 def test_profile_inputs(spark, odd):
     assert_same(quality.profile_inputs(spark, odd, show=False), odd, quality_sql.PROFILE_INPUTS)
 
