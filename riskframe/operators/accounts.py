@@ -35,7 +35,9 @@ def similar_names(names: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     only meet under a common text, and the edit distance then decides.
     """
     start = F.substring("name", 1, INDEXED_CHARACTERS)
-    indexed = names.select("name", F.explode(deletion_variants(start, max_edits)).alias("variant"))
+    # A name has a hundred variants or more, so even a small table is dealt to all tasks.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    indexed = names.repartition(tasks, "name").select("name", F.explode(deletion_variants(start, max_edits)).alias("variant"))
     indexed = materialize(indexed, "name-variants")
     other = indexed.select(F.col("name").alias("other"), "variant")
     near = F.levenshtein("name", "other", max_edits) >= 0

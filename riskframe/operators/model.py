@@ -97,13 +97,14 @@ def train_classifier(
     """Fit gradient-boosted trees on ``features`` of ``table``.
 
     Trees sample rows by their place, so the rows are first put in an order that
-    depends on the data alone: the same table gives the same trees, however it
-    was partitioned.
+    depends on the data alone: the same attempts give the same trees, however they
+    were partitioned.
     """
     checkpoint_root(table.sparkSession)
     settings = {**GBT_PARAMS, **params}
     parts = 1 + table.count() // ROWS_PER_PARTITION
-    placed = table.repartition(parts, *features, label).sortWithinPartitions(*features, label)
+    rows = in_single_precision(table, features).select(*features, label)
+    placed = rows.repartition(parts, *features, label).sortWithinPartitions(*features, label)
     assembled = assemble(placed, features).select("features", F.col(label).cast("double").alias("label"))
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", maxIter=rounds, checkpointInterval=10, **settings
@@ -111,6 +112,15 @@ def train_classifier(
     return gbt.fit(assembled)
 
 
+def in_single_precision(table: DataFrame, features: list[str]) -> DataFrame:
+    """``table`` as the classifier reads it.
+
+    A standard deviation differs in its last bits with the order in which tasks merge their
+    results. Single precision drops these bits.
+    """
+    return table.withColumns({name: F.col(name).cast("float") for name in features})
+
+
 def assemble(table: DataFrame, features: list[str]) -> DataFrame:
     """Add the ``features`` vector column that MLlib estimators read."""
     return VectorAssembler(inputCols=features, outputCol="features").transform(table)
@@ -118,7 +128,7 @@ def assemble(table: DataFrame, features: list[str]) -> DataFrame:
 
 def predict_proba(model: GBTClassificationModel, table: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``p_fraud``, the predicted probability of class 1."""
-    scored = model.transform(assemble(table, features))
+    scored = model.transform(assemble(in_single_precision(table, features), features))
     return scored.select(*keep, vector_to_array("probability")[1].alias("p_fraud"))
 
 

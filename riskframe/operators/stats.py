@@ -113,6 +113,7 @@ def chi_square(table: DataFrame) -> DataFrame:
     Only labels that occur count as columns. With one degree of freedom Yates'
     continuity correction applies: ``d = max(|O - E| - 0.5, 0)``. The p-value
     is the regularized upper incomplete gamma function ``Q(dof / 2, chi2 / 2)``.
+    A feature that is null for every user has no categories to test, so it gets no row.
     """
     totals = table.groupBy("feature").agg(
         F.count(F.lit(1)).alias("r"),
