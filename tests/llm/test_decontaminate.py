@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
+
 from riskframe.llm import decontaminate
+from riskframe.llm.batches import Texts
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -57,3 +60,28 @@ def test_leaky_documents_are_dropped_and_columns_stay(spark):
     assert sorted(map(tuple, got.collect())) == [(0, prose(1, 60), "kept"), (2, None, "kept")]
     assert decontaminate.drop_leaky(docs, items(spark, ["x"]).limit(0)).count() == 3
     assert decontaminate.drop_leaky(docs.limit(0), items(spark, ["x"])).count() == 0
+
+
+def test_a_text_full_of_items_gives_them_all(monkeypatch):
+    monkeypatch.setattr(decontaminate, "WINDOWS", 64)
+    benchmark = [prose(1000 + i, 25 + i % 13) for i in range(900)] + [prose(1000, 25)]
+    indexes = decontaminate.index_items(list(range(901)), benchmark)
+    dump = Texts(pa.array(["\n".join(benchmark[:600]), (benchmark[5] + " ") * 300, "x " * 5000]))
+    found = [{leak["item_id"] for leak in own} for own in decontaminate.find_leaks(dump, indexes)]
+    # The last item is a copy of the first.
+    assert found == [{*range(600), 900}, {5}, set()]
+
+
+def test_case_and_punctuation_of_any_alphabet_dont_hide_a_copy():
+    russian = "Съешь ещё этих мягких французских булок, да выпей же чаю в саду у дома"
+    quoted = "It's said that \"the fox\" doesn't jump - it only walks, slowly... and far from home"
+    pairs = [
+        (russian, russian.upper()),
+        (quoted, quoted.replace("'", "’").replace(' "', " “").replace('" ', "” ").replace("-", "—").replace("...", "…")),
+        ("Ünal ẾCH ÀÉ ΑΒΓ ԱԲ one two three", "ünal ếch àé αβγ աբ ONE TWO　three"),
+    ]
+    indexes = decontaminate.index_items([0, 1, 2], [item for item, _ in pairs])
+    leaks = decontaminate.find_leaks(Texts(pa.array([f"« {copy} »" for _, copy in pairs])), indexes)
+    assert [[(x["item_id"], x["similarity"], x["passage"]) for x in own] for own in leaks] == [
+        [(i, 1.0, copy)] for i, (_, copy) in enumerate(pairs)
+    ]
