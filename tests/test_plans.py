@@ -26,12 +26,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
 
 
 def test_windows_are_partitioned(spark, sf0001):
-    """Only summaries with a row for each range or user bucket have a window of their own."""
+    """By range, or by user; the gaps between attempts by user and day."""
     for job in (exploration.rolling_amount_table, exploration.sort_by_user_time, features.min_tx_gap):
         windows = [line for line in plan_text(job(spark, sf0001)).splitlines() if " Window [" in line]
         assert windows
         for line in windows:
-            assert re.search(r"\], \[(part|id_user)#\d+L?( ASC NULLS FIRST)?\]", line), line
+            assert re.search(r"\], \[(part|id_user)#\d+L?(, day#\d+L?)?( ASC NULLS FIRST)?\]", line), line
 
 
 def test_encoder_join_follows_the_broadcast_threshold(spark, sf0001):
