@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import WORD_BYTES, Texts, add_text_columns, span_hashes
@@ -213,14 +213,13 @@ def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text")
     known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     known = known.select(F.col(language).alias("label"), F.col(text).alias("text"))
     ranked = known.withColumn("order", F.xxhash64("text"))
-    names = [row["label"] for row in known.select("label").distinct().collect()]
-    rows = []
-    for name in sorted(names):
-        own = ranked.where(F.col("label") == name)
-        # Where the sample ends is found by hashes alone, so that only its texts are moved.
-        first = own.select("order").distinct().orderBy("order").limit(SAMPLE_PER_LANGUAGE)
-        last = first.agg(F.max("order").alias("last")).first()["last"]
-        rows += own.where(F.col("order") <= last).dropDuplicates(["order"]).orderBy("order").collect()
+    # Where each sample ends is found by hashes alone, so that only its texts are moved. Both
+    # steps read the texts once, however many languages there are.
+    place = F.row_number().over(Window.partitionBy("label").orderBy("order"))
+    first = ranked.select("label", "order").distinct().withColumn("place", place)
+    ends = first.where(F.col("place") <= SAMPLE_PER_LANGUAGE).groupBy("label").agg(F.max("order").alias("last"))
+    sample = ranked.join(ends, "label").where(F.col("order") <= F.col("last"))
+    rows = sample.dropDuplicates(["label", "order"]).orderBy("label", "order").collect()
     return train([row["text"] for row in rows], [row["label"] for row in rows])
 
 
