@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.batches import WORD_BYTES, Texts, add_text_columns, span_hashes
 from riskframe.llm.learning import Adam, character_grams, sum_rows
+from riskframe.session import materialize
 
 SLOTS = 1 << 16
 GRAM_SIZES = (2, 3, 4)
@@ -218,6 +219,8 @@ def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text")
     place = F.row_number().over(Window.partitionBy("label").orderBy("order"))
     first = ranked.select("label", "order").distinct().withColumn("place", place)
     ends = first.where(F.col("place") <= SAMPLE_PER_LANGUAGE).groupBy("label").agg(F.max("order").alias("last"))
+    # Written, so that Spark sees how small it is and leaves the texts where they are.
+    ends = materialize(ends, "language-samples")
     sample = ranked.join(ends, "label").where(F.col("order") <= F.col("last"))
     rows = sample.dropDuplicates(["label", "order"]).orderBy("label", "order").collect()
     return train([row["text"] for row in rows], [row["label"] for row in rows])
