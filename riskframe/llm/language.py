@@ -217,7 +217,9 @@ def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text")
     # Where each sample ends is found by hashes alone, so that only its texts are moved. Both
     # steps read the texts once, however many languages there are.
     place = F.row_number().over(Window.partitionBy("label").orderBy("order"))
-    first = ranked.select("label", "order").distinct().withColumn("place", place)
+    # Written, so that only the first of each task meet in the window of a language.
+    different = materialize(ranked.select("label", "order").distinct(), "text-hashes")
+    first = different.withColumn("place", place)
     ends = first.where(F.col("place") <= SAMPLE_PER_LANGUAGE).groupBy("label").agg(F.max("order").alias("last"))
     # Written, so that Spark sees how small it is and leaves the texts where they are.
     ends = materialize(ends, "language-samples")
