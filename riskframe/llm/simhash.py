@@ -10,12 +10,14 @@ each view has a tree of its own with that small radius. A node of a tree holds a
 vantage point and a distance; nearer fingerprints belong to one side, the others to
 the far side. By the triangle inequality only fingerprints within the radius of the
 border can have partners on both sides, and only these also visit the other side.
-The leaves are shards that tasks search independently.
+The leaves are shards that tasks search independently. Leaves that turn out too large are
+cut again, from a sample of their own; what can't be cut is compared in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -36,6 +38,13 @@ LEAF_ROWS = 2000
 SAMPLE_ROWS = 50_000
 # A cut must leave each side with less than this share of a node's fingerprints.
 WORST_SIDE = 0.9
+# Leaves with more rows are cut again by as many levels of cuts, planned on about so many
+# of the leaf's rows.
+LARGEST_LEAF = 50_000
+LEVELS = 4
+PLANNED_ROWS = 4000
+# A border that no fingerprint lies beyond.
+UNCUT = 128
 
 
 def fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
@@ -98,6 +107,31 @@ def add_fingerprints(
     return add_text_columns(docs, prepare, "fingerprint bigint", text, keep)
 
 
+def view_distances(values: np.ndarray, vantage: np.uint64, mask: np.uint64) -> np.ndarray:
+    return np.bitwise_count((values ^ vantage) & mask).astype(np.int64)
+
+
+def find_cut(
+    sample: np.ndarray, lives: np.ndarray, mask: np.uint64, radius: int, random: np.random.Generator
+) -> tuple[np.uint64, int] | None:
+    """The vantage point and border that cut ``sample`` best, or None if none does so well enough.
+
+    Rows near the border go to both sides: to the far one all, to the near one those that
+    only visit.
+    """
+    best = (WORST_SIDE, np.uint64(0), 0)
+    for vantage in random.choice(sample, 4):
+        distance = view_distances(sample, vantage, mask)
+        living = np.cumsum(np.bincount(distance[lives], minlength=65 + radius)) / len(sample)
+        within = np.cumsum(np.bincount(distance, minlength=65 + radius)) / len(sample)
+        near = living[:65] + (within - living)[radius:]
+        beyond = np.concatenate([np.zeros(radius), within])[:65]
+        worst = np.maximum(near, 1 - beyond)
+        border = int(np.argmin(worst))
+        best = min(best, (float(worst[border]), vantage, border))
+    return best[1:] if best[0] < WORST_SIDE else None
+
+
 class VantageTree:
     """Cuts of one view's fingerprints by distance from vantage points.
 
@@ -111,29 +145,17 @@ class VantageTree:
         self.random = np.random.default_rng(seed)
         self.grow(sample, leaf_rows)
 
-    def distances(self, values: np.ndarray, vantage: np.uint64) -> np.ndarray:
-        return np.bitwise_count((values ^ vantage) & self.mask).astype(np.int64)
-
     def grow(self, sample: np.ndarray, leaf_rows: float) -> int:
         node = len(self.nodes)
         self.nodes.append(None)
-        if len(sample) <= max(leaf_rows, 8):
-            return node
-        best = (WORST_SIDE, np.uint64(0), 0)
-        for vantage in self.random.choice(sample, 4):
-            shares = np.bincount(self.distances(sample, vantage), minlength=65) / len(sample)
-            near = np.cumsum(shares)
-            beyond = np.concatenate([np.zeros(self.radius), near])[: len(near)]
-            worst = np.maximum(near, 1 - beyond)
-            border = int(np.argmin(worst))
-            best = min(best, (float(worst[border]), vantage, border))
-        if best[0] >= WORST_SIDE:
-            return node
-        _, vantage, border = best
-        distance = self.distances(sample, vantage)
-        near_node = self.grow(sample[distance <= border], leaf_rows)
-        far_node = self.grow(sample[distance > border], leaf_rows)
-        self.nodes[node] = (vantage, border, near_node, far_node)
+        large, lives = len(sample) > max(leaf_rows, 8), np.ones(len(sample), bool)
+        cut = find_cut(sample, lives, self.mask, self.radius, self.random) if large else None
+        if cut:
+            vantage, border = cut
+            distance = view_distances(sample, vantage, self.mask)
+            near_node = self.grow(sample[distance <= border], leaf_rows)
+            far_node = self.grow(sample[distance > border], leaf_rows)
+            self.nodes[node] = (vantage, border, near_node, far_node)
         return node
 
     def route(self, values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -151,7 +173,7 @@ class VantageTree:
                 yield node, rows, lives
                 continue
             vantage, border, near_node, far_node = self.nodes[node]
-            distance = self.distances(values[rows], vantage)
+            distance = view_distances(values[rows], vantage, self.mask)
             near = distance <= border
             to_near = near | (~lives & (distance <= border + self.radius))
             to_far = distance > border - self.radius
@@ -197,6 +219,91 @@ def leaf_links(values: np.ndarray, lives: np.ndarray, max_bits: int) -> tuple[np
     return signed[linked], least[group][linked]
 
 
+def plan_cuts(sample: np.ndarray, lives: np.ndarray, mask: int, radius: int) -> list[dict]:
+    """Cuts of one leaf in heap order: those of node n are at 2n and 2n + 1, counted from 1.
+
+    Empty if the leaf can't be cut. A node that can't has all its rows on the near side.
+    """
+    random = np.random.default_rng(len(sample))
+    nodes, cuts = {1: (sample, lives)}, []
+    for node in range(1, 1 << LEVELS):
+        own, lives = nodes[node]
+        cut = find_cut(own, lives, np.uint64(mask), radius, random) if len(own) > 8 else None
+        vantage, border = cut or (np.uint64(0), UNCUT)
+        distance = view_distances(own, vantage, np.uint64(mask))
+        near, far = distance <= border, distance > border - radius
+        near_side = near | (~lives & (distance <= border + radius))
+        nodes[2 * node] = own[near_side], lives[near_side]
+        nodes[2 * node + 1] = own[far], (lives & ~near)[far]
+        cuts.append({"vantage": int(vantage.view(np.int64)), "border": border})
+    return cuts if cuts[0]["border"] != UNCUT else []
+
+
+def cut_again(rows: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """``rows`` dealt to new leaves by the ``cuts`` of their leaf, like ``VantageTree.route`` does."""
+    mask = F.array(*(F.lit(int(np.uint64(m).view(np.int64))) for m in masks))[F.col("view")]
+    rows = rows.withColumn("node", F.lit(1))
+    node, lives = F.col("node"), F.col("lives")
+    for _ in range(LEVELS):
+        cut = F.element_at("cuts", node)
+        distance = F.bit_count(F.col("fingerprint").bitwiseXOR(cut["vantage"]).bitwiseAND(mask))
+        near = distance <= cut["border"]
+        to_near = near | (~lives & (distance <= cut["border"] + radius))
+        to_far = distance > cut["border"] - radius
+        sides = F.array(
+            F.when(to_near, F.struct((2 * node).alias("node"), lives.alias("lives"))),
+            F.when(to_far, F.struct((2 * node + 1).alias("node"), (lives & ~near).alias("lives"))),
+        )
+        rows = rows.select("view", "leaf", "fingerprint", "cuts", F.inline(F.filter(sides, F.isnotnull)))
+    return rows.select("view", F.xxhash64("leaf", "node").alias("leaf"), "fingerprint", "lives")
+
+
+def compare_in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` of leaves with ``n`` rows dealt to new leaves, one for each pair of blocks."""
+    blocks = F.ceil(F.col("n") / (LARGEST_LEAF // 2))
+    own = F.pmod(F.xxhash64("fingerprint"), blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda block: block != own)
+    pairs = rows.select("*", own.alias("own"), F.explode(others).alias("other"))
+    leaf = F.xxhash64("leaf", F.least("own", "other"), F.greatest("own", "other"))
+    return pairs.select("view", leaf.alias("leaf"), "fingerprint", "lives")
+
+
+def bound_leaves(rows: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """``rows`` (view, leaf, fingerprint, lives) with leaves of about ``LARGEST_LEAF`` rows at most.
+
+    New leaves are numbered by hashes. Should two get the same number, they are compared
+    as one, which finds the same links.
+    """
+
+    def plan(table: pa.Table) -> pa.Table:
+        table = table.sort_by("fingerprint")
+        sample, lives = table.column("fingerprint").to_numpy().view(np.uint64), table.column("lives").to_numpy()
+        cuts = plan_cuts(sample, lives, masks[table.column("view")[0].as_py()], radius)
+        own = [(table.column("leaf")[0].as_py(), cuts)] if cuts else []
+        kind = pa.list_(pa.struct([("vantage", pa.int64()), ("border", pa.int32())]))
+        return pa.table([pa.array([a for a, _ in own], pa.int64()), pa.array([b for _, b in own], kind)], ["leaf", "cuts"])
+
+    done = []
+    while True:
+        rows = materialize(rows, "leaves")
+        large = rows.groupBy("leaf").agg(F.count("*").alias("n"), F.bool_or("lives").alias("lived in"))
+        large = large.where(F.col("n") > LARGEST_LEAF)
+        large = materialize(large, "large-leaves")
+        if large.isEmpty():
+            return reduce(DataFrame.union, done, rows)
+        done.append(rows.join(large, "leaf", "left_anti").select(rows.columns))
+        # Where no row lives, there is nothing to find.
+        crowded = rows.join(large.where("`lived in`"), "leaf")
+        chance = F.pmod(F.xxhash64("fingerprint", "leaf"), F.lit(1 << 30)) / (1 << 30)
+        sample = crowded.where(chance < PLANNED_ROWS / F.col("n"))
+        cuts = sample.select(rows.columns).groupBy("leaf").applyInArrow(
+            plan, "leaf bigint, cuts array<struct<vantage: bigint, border: int>>"
+        )
+        cuts = materialize(cuts, "cuts")
+        done.append(compare_in_blocks(crowded.join(cuts, "leaf", "left_anti")))
+        rows = cut_again(crowded.join(cuts, "leaf"), masks, radius)
+
+
 def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, count: int | None = None) -> DataFrame:
     """Links ``(a, b)`` that join all of ``distinct`` within ``max_bits`` of each other.
 
@@ -208,26 +315,30 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, count: int | No
     picked = F.pmod(F.xxhash64("fingerprint", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * share)
     sample = distinct.where(picked).select("fingerprint").toPandas()["fingerprint"]
     values = np.sort(sample.to_numpy(np.int64)).view(np.uint64)
-    parts = min(VIEWS, max_bits + 1)
-    trees = [
-        VantageTree(values, mask, max_bits // parts, LEAF_ROWS * share, seed)
-        for seed, mask in enumerate(views(parts))
-    ]
+    masks = views(min(VIEWS, max_bits + 1))
+    radius = max_bits // len(masks)
+    trees = [VantageTree(values, mask, radius, LEAF_ROWS * share, seed) for seed, mask in enumerate(masks)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column("fingerprint").to_numpy(zero_copy_only=False)
             for view, tree in enumerate(trees):
                 for leaf, rows, lives in tree.route(own.view(np.uint64)):
-                    leaves = np.full(len(rows), leaf * len(trees) + view)
-                    yield pa.RecordBatch.from_pydict({"leaf": leaves, "fingerprint": own[rows], "lives": lives})
+                    columns = {
+                        "view": np.full(len(rows), view, np.int32),
+                        "leaf": np.full(len(rows), leaf * len(trees) + view),
+                        "fingerprint": own[rows],
+                        "lives": lives,
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
 
     def search(table: pa.Table) -> pa.Table:
         own = table.column("fingerprint").to_numpy().view(np.uint64)
         a, b = leaf_links(own, table.column("lives").to_numpy(), max_bits)
         return pa.table({"a": a, "b": b})
 
-    shards = distinct.select("fingerprint").mapInArrow(deal, "leaf bigint, fingerprint bigint, lives boolean")
+    fields = "view int, leaf bigint, fingerprint bigint, lives boolean"
+    shards = bound_leaves(distinct.select("fingerprint").mapInArrow(deal, fields), masks, radius)
     return shards.groupBy("leaf").applyInArrow(search, "a bigint, b bigint")
 
 

@@ -107,3 +107,44 @@ def test_dense_group_gives_no_more_links_than_members():
     values = np.unique(centre ^ flips[:, 0] ^ flips[:, 1])
     a, b = simhash.leaf_links(values, np.ones(len(values), bool), 4)
     assert len(a) == len(values) - 1 and len(set(b.tolist())) == 1
+
+
+def test_crowded_leaves_are_cut_again_and_lose_no_link(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    base = random.integers(0, 1 << 63, 1500, dtype=np.uint64)
+    flips = np.uint64(1) << random.integers(0, 64, (1500, 4), dtype=np.uint64)
+    # Fingerprints that share the bits of one view can't be cut there.
+    alike = random.integers(0, 1 << 20, 500, dtype=np.uint64) << np.uint64(40)
+    values = np.unique(np.concatenate([base, base ^ np.bitwise_xor.reduce(flips, axis=1), alike]))
+    prints = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint bigint")
+
+    # One leaf for each view at first, so that all cuts are made later.
+    monkeypatch.setattr(simhash, "LEAF_ROWS", 1 << 20)
+    monkeypatch.setattr(simhash, "LARGEST_LEAF", 300)
+    sizes = []
+    whole = simhash.bound_leaves
+
+    def measured(*args):
+        out = whole(*args)
+        sizes.extend(row["count"] for row in out.groupBy("leaf").count().collect())
+        return out
+
+    monkeypatch.setattr(simhash, "bound_leaves", measured)
+    links = simhash.similar_fingerprints(prints, 4).collect()
+    # Blocks are dealt by hash, so a pair of them can be a little larger.
+    assert len(sizes) > 30 and max(sizes) < 400
+    group = {int(v): int(v) for v in values.view(np.int64)}
+
+    def root(node: int) -> int:
+        while group[node] != node:
+            node = group[node]
+        return node
+
+    for a, b in links:
+        group[root(a)] = root(b)
+    signed = values.view(np.int64).tolist()
+    for i, value in enumerate(values):
+        for j in np.flatnonzero(np.bitwise_count(values ^ value) <= 4).tolist():
+            assert root(signed[i]) == root(signed[j])
+    expected = len(set(plain_groups(values.tolist())))
+    assert len({root(v) for v in signed}) == expected < len(values)
