@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from hashlib import sha256
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,13 +50,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.inline("leaks"))
 
 
-# The setting that holds the secret key of pseudonyms. Without it they are made with a
-# key that anyone can read here, which suits trials only.
+# The setting that holds the secret key of pseudonyms.
 KEY_SETTING = "spark.riskframe.pseudonyms.key"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "trial")
+    """The key that the session sets. Without one a random key is drawn, which all jobs of the
+    session share: their pseudonyms are linked, those of other sessions aren't."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,8 +36,14 @@ COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b|\(c\)|©)(?![^\p{L}\p{N}]+(?:" + TERMS + r")\b)[^\n]*(?:\n|$)"
 )
 
-# Different spellings that mean the same, applied in this order.
+# Different spellings that mean the same, applied in this order. Many copies name their holder
+# in the terms, and number the conditions in their own way.
 EQUIVALENT = (
+    (r"(?s)neither\s+the\s+names?\s+of\s.{1,200}?\snor\s+the\s+names\s+of\s", "neither name of holder nor names of "),
+    (r"(?s)software\s+is\s+provided\s+by\s.{1,200}?[^\p{L}\p{N}]as\s+is\b", "software is provided by holder as is"),
+    (r"(?s)(\bas\s+is\W{1,5}and)\s.{1,100}?\sdisclaims\b", "$1 holder disclaims"),
+    (r"(?s)in\s+no\s+event\s+shall\s.{1,200}?\sbe\s+liable\b", "in no event shall holder be liable"),
+    (r"(?m)^[^\p{L}\p{N}\n]*\d[^\p{L}\p{N}\n]+(?=redistributions|neither\s)", " "),
     (r"all\s+rights\s+reserved", " "),
     (r"https?://", " "),
     (r"licence", "license"),

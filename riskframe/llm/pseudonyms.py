@@ -65,6 +65,9 @@ PATTERN = re.compile(
     re.VERBOSE | re.IGNORECASE,
 )
 
+# Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+
 HEX = "0123456789abcdef"
 DIGITS = "0123456789"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -145,7 +148,7 @@ class Pseudonyms:
         return f"{self.spell(name, 'email')}.{top}"
 
     def phone(self, text: str) -> str | None:
-        country = re.match(r"\+\d{1,3}(?=\D)", text)
+        country = COUNTRY.match(text)
         kept = country.end() if country else 0
         if not 7 <= sum(c in DIGITS for c in text[kept:]) <= 14:
             return None

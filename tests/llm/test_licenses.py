@@ -14,7 +14,15 @@ from tests.llm.rows import ODD, documents, prose
 MIT = WHOLE["MIT"]
 HEADER = "# Copyright 2020 Some Holder\n#\n" + textwrap.indent(WHOLE["Apache-2.0"], "# ", lambda line: True)
 GPL = next(text for name, text in full_texts() if name == "GPL-3.0-only")
+# The same terms with a named holder, other quotes and other numbers.
+NAMED = WHOLE["BSD-3-Clause"].replace("the copyright holder nor", "Some Holder, Inc. nor")
+NAMED = NAMED.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOME HOLDER AND\nCONTRIBUTORS").replace('"AS IS"', "``AS IS''")
+NAMED = NAMED.replace("THE COPYRIGHT\nHOLDER OR CONTRIBUTORS", "SOME HOLDER")
 CASES = [
+    (NAMED, {("BSD-3-Clause", "text")}),
+    (NAMED.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "), {("BSD-3-Clause", "text")}),
+    (NAMED.replace("may be\nused", "may never be\nused"), set()),
+    (f"{prose(8, 30)}\n\n{WHOLE['ISC'].replace('THE AUTHOR', 'SOME HOLDER')}", {("ISC", "paragraph")}),
     (MIT, {("MIT", "text")}),
     ("MIT License\n\nCopyright (c) 2020 Some Holder\nAll rights reserved.\n\n" + MIT.upper().replace("\n", "\r\n"), {("MIT", "text")}),
     (MIT.replace(",", "").replace('"', "'"), {("MIT", "text")}),

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from riskframe.llm.jobs import KEY_SETTING, pseudonym_key
 from riskframe.llm.pseudonyms import DAY_PART, MONTHS, Pseudonyms, luhn, pseudonymise
 from tests.llm.rows import ODD, documents
 
@@ -37,6 +38,32 @@ def test_value_is_replaced_in_its_format_and_turned_back(kind):
     assert Pseudonyms("other").replace(text)[0] != new
 
 
+PHONES = [
+    ("+13125550199", ["+1 312 555 0199", "+1 (312) 555-0199", "+1-312-555-0199", "(312) 555-0199", "312-555-0199"]),
+    ("+442079460018", ["+44 20 7946 0018", "+44 207 946 0018"]),
+    ("+35315550199", ["+353 1555 0199", "+353 15 55 01 99"]),
+]
+
+
+@pytest.mark.parametrize(("plain", "others"), PHONES)
+def test_phone_numbers_stay_linked_and_keep_their_country(plain, others):
+    new = Pseudonyms("key").replace(plain)[0]
+    code = len(re.match(r"\+\d+", others[0])[0])
+    assert new[:code] == plain[:code] and new != plain
+    for text in others:
+        digits = re.sub(r"\D", "", Pseudonyms("key").replace(text)[0])
+        assert digits == new[1 if text[0] == "+" else code :]
+        assert Pseudonyms("key", back=True).replace(Pseudonyms("key").replace(text)[0])[0] == text
+
+
+def test_sessions_without_a_key_draw_one_and_keep_it(spark):
+    spark.conf.unset(KEY_SETTING)
+    key = pseudonym_key(spark)
+    assert len(key) == 64 and pseudonym_key(spark) == key
+    spark.conf.unset(KEY_SETTING)
+    assert pseudonym_key(spark) != key
+
+
 SPELLINGS = [
     ("1985-03-14", ["14.3.1985", "3/14/1985", "14.03.1985", "March 14, 1985", "14th of March 1985", "14 MAR 1985", "14. März 1985"]),
     ("1990-05-01", ["1.5.1990", "1990-5-1", "May 1, 1990", "1 mai 1990", "1 de mayo de 1990"]),
