@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from riskframe.operators.accounts import similar_accounts
+from riskframe.session import checkpoint_root
 
 
 def edits(a: str, b: str) -> int:
@@ -46,3 +48,18 @@ def test_counts_match_all_pairs(spark):
         got = {(r.split, r.id_user): (r.similar_users, r.similar_fraud_users) for r in similar_accounts(df, most).collect()}
         assert got == plain(rows, most)
     assert similar_accounts(df.limit(0)).count() == 0
+
+
+def test_variants_of_names_are_not_written(spark):
+    draw = random.Random(5)
+    # Made-up names of 16 letters. Each has over a hundred variants.
+    rows = [("test", i, "".join(draw.choices("abcdefghijklmnop", k=16)), None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "split string, id_user bigint, name string, is_fraud int")
+    kept = Path(checkpoint_root(spark))
+
+    def written() -> int:
+        return sum(path.stat().st_size for path in kept.rglob("*.parquet"))
+
+    before = written()
+    similar_accounts(df).count()
+    assert written() - before < 300 * len(rows)
