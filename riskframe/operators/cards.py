@@ -161,17 +161,28 @@ def card_risk_spread(
 
     Known fraudsters have a risk of 1 throughout. In each round a card takes the mean risk of
     its users, and any other user takes ``damping`` times the mean risk of its cards. Users
-    are never joined to users: a round shuffles each user and card that paid together twice.
+    are never joined to users: a round shuffles each user and shared card that paid together
+    twice. A card with a single user always has that user's risk, so it is only counted.
     """
     fraud = labelled.where("is_fraud = 1").select("id_user", F.lit(1.0).alias("known")).distinct()
     pairs = card_users(tx)
-    users = materialize(pairs.select("id_user").distinct().join(fraud, "id_user", "left"), "known-risks")
-    risks = users.select("id_user", "known", F.coalesce("known", F.lit(0.0)).alias("risk"))
+    shared = pairs.groupBy("card_mask_hash").count().where("count > 1").select("card_mask_hash")
+    # Numbers take far less room than card hashes in what every round shuffles.
+    shared = materialize(shared.withColumn("card", F.monotonically_increasing_id()), "shared-cards")
+    links = materialize(pairs.join(shared, "card_mask_hash").select("id_user", "card"), "card-links")
+    counts = pairs.groupBy("id_user").agg(F.count("*").alias("cards"))
+    counts = counts.join(links.groupBy("id_user").agg(F.count("*").alias("linked")), "id_user", "left")
+    everyone = materialize(counts.join(fraud, "id_user", "left"), "known-risks")
+    # Nothing reaches the others.
+    users = everyone.where("linked IS NOT NULL")
+    risks = users.withColumn("risk", F.coalesce("known", F.lit(0.0)))
     for _ in range(rounds):
-        cards = pairs.join(risks, "id_user").groupBy("card_mask_hash").agg(F.avg("risk").alias("card_risk"))
+        cards = links.join(risks.select("id_user", "risk"), "id_user").groupBy("card").agg(F.avg("risk").alias("card_risk"))
         # Written before the join, so that the users of a widely shared card can be split.
         cards = materialize(cards, "card-risks")
-        taken = pairs.join(cards, "card_mask_hash").groupBy("id_user").agg(F.avg("card_risk").alias("mean"))
-        risk = F.coalesce("known", F.col("mean") * damping)
-        risks = materialize(users.join(taken, "id_user").select("id_user", "known", risk.alias("risk")), "user-risks")
-    return risks.select("id_user", "risk")
+        taken = links.join(cards, "card").groupBy("id_user").agg(F.sum("card_risk").alias("taken"))
+        own = (F.col("cards") - F.col("linked")) * F.col("risk")
+        risk = F.coalesce("known", (F.col("taken") + own) / F.col("cards") * damping)
+        risks = materialize(risks.join(taken, "id_user").select(*users.columns, risk.alias("risk")), "user-risks")
+    found = everyone.join(risks.select("id_user", "risk"), "id_user", "left")
+    return found.select("id_user", F.coalesce("risk", "known", F.lit(0.0)).alias("risk"))
