@@ -44,3 +44,8 @@ def test_every_test_user_gets_a_prediction(spark, sf0001):
     users = {r.id_user for r in inputs.raw_users(spark, sf0001, "test").collect()}
     assert sorted(r.id_user for r in rows) == sorted(users)
     assert {r.is_fraud for r in rows} <= {0, 1}
+
+
+def test_large_tables_train_on_few_large_partitions():
+    assert [m.partitions_for(rows) for rows in (0, 49_999, 50_000, 3_000_000)] == [1, 1, 2, 61]
+    assert m.partitions_for(24_000_000) < 100
