@@ -15,7 +15,9 @@ def long_features(table: DataFrame, features: list[str], *keep: str) -> DataFram
     """A row for each feature and row of ``table``: ``feature``, ``raw`` and rounded ``value``."""
     own = table.select(*keep, *(F.col(f).cast("double").alias(f) for f in features))
     long = own.unpivot(list(keep), features, "feature", "raw")
-    return long.withColumn("value", F.round("raw", DECIMALS) + F.lit(0.0))
+    # Rounding takes much longer than telling that a number is whole, as counts and flags are.
+    rounded = F.when(F.rint("raw") == F.col("raw"), F.col("raw")).otherwise(F.round("raw", DECIMALS))
+    return long.withColumn("value", rounded + F.lit(0.0))
 
 
 def feature_drift(train: DataFrame, test: DataFrame, features: list[str]) -> DataFrame:

@@ -32,6 +32,28 @@ def test_drift(spark):
     assert {r.ks for r in compare.feature_drift(first, second.limit(0), FEATURES).collect()} == {None}
 
 
+def test_values_are_counted_once(spark):
+    """The tables are read for the counts alone, not again for each sum over them."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    _, frame = table(spark, 6, 200)
+    counted = frame.mapInArrow(seen, frame.schema)
+    assert compare.feature_drift(counted, frame, FEATURES).count() == len(FEATURES)
+    assert reads.value == 200
+
+
+def test_rounding_of_whole_odd_and_missing_numbers(spark):
+    raw = [3.0, -0.0, 1e18, 0.1234564, 2.0000004, -1.5, float("nan"), float("inf"), None]
+    frame = spark.createDataFrame([(x,) for x in raw], "a double")
+    got = [repr(r.value) for r in compare.long_features(frame, ["a"]).collect()]
+    assert got == ["3.0", "0.0", "1e+18", "0.123456", "2.0", "-1.5", "nan", "inf", "None"]
+
+
 def test_rules(spark):
     rows, frame = table(spark, 3, 300)
     best = []
