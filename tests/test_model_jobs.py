@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from riskframe import schemas
 from riskframe.operators import model as m
 from riskframe.operators.features import build_feature_table
@@ -24,6 +26,19 @@ def test_scores_dont_depend_on_partitions(spark, sf0001, monkeypatch):
     assert first == second and len(set(first.values())) > 5
 
 
+def test_training_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def amount(number):
+        computed.add(1)
+        return float(number % 7)
+
+    table = spark.range(40).select(amount("id").alias("amount"), (F.col("id") % 2).cast("int").alias("is_fraud"))
+    m.train_classifier(table, ["amount"], rounds=1)
+    assert computed.value == 40
+
+
 def test_validation_users_get_probabilities(spark, sf0001):
     split = {r.id_user: r.subset for r in model.stratified_split(spark, sf0001).collect()}
     rows = model.predict_proba(spark, sf0001, rounds=2).collect()
