@@ -33,11 +33,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def latest_by_key(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """The most recent version of each key from a batch-partitioned change table."""
-    latest = changes.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch")).alias("_v")
-    )
-    return latest.select(key, *[F.col("_v").getField(c).alias(c) for c in columns])
+    """The most recent version of each key from a batch-partitioned change table.
+
+    A key has at most one row in a batch, so all columns come from the same row. Taken one by
+    one, numbers are aggregated by hash; a struct of them would have to be sorted.
+    """
+    return changes.groupBy(key).agg(*(F.max_by(c, "batch").alias(c) for c in columns))
 
 
 def compact_changes(spark: SparkSession, changes: str, key: str, columns: list[str], target: str) -> int | None:

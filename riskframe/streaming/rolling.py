@@ -33,11 +33,13 @@ def store_batch(batch: DataFrame, store: str, batch_id: int) -> None:
     """Append a batch to the attempt store, partitioned by event day and batch.
 
     The day partition lets later batches read only the days they can affect;
-    the batch partition makes a replayed batch replace its own files.
+    the batch partition makes a replayed batch replace its own files. The rows of a day
+    are brought together first, or every task would write a file for every day.
     """
     day = F.coalesce(F.to_date("timestamp_tr"), F.lit(NO_DAY))
     (
         batch.withColumns({"day": day, "batch": F.lit(batch_id).cast("long")})
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "batch")
@@ -87,11 +89,10 @@ def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: st
         context = stored.join(spans, "id_user").where(
             (us >= F.col("lo") - widest) & (us < F.col("hi") + widest)
         )
-        rolled = rolling_amounts(context.drop("lo", "hi"), STREAM_WINDOWS).join(spans, "id_user")
-        rolled_us = epoch_micros("timestamp_tr")
-        changed = rolled.where((rolled_us >= F.col("lo")) & (rolled_us < F.col("hi") + widest)).select(
-            "tx_seq", *OUTPUT_COLUMNS
-        )
+        context = context.withColumn("affected", us >= F.col("lo")).drop("lo", "hi")
+        # Written, since the rolling windows read their attempts several times.
+        rolled = rolling_amounts(materialize(context, "context"), STREAM_WINDOWS, ["affected"])
+        changed = rolled.where("affected").select("tx_seq", *OUTPUT_COLUMNS)
     else:
         changed = None
     untimed = batch.where(F.col("id_user").isNull() | F.col("timestamp_tr").isNull()).select(

@@ -75,6 +75,16 @@ def test_rolling_counts_include_late_rows(spark, arrivals):
     assert got[3][0] == 2
 
 
+def test_a_batch_stores_each_day_in_one_file(spark):
+    base = tempfile.mkdtemp(prefix="riskframe-stream-")
+    rows = [(7 + i, 1, f"2025-01-{1 + i % 5:02} 20:00:00", *LATE[3:]) for i in range(40)]
+    fixture.raw_transactions(spark, rows).repartition(4).write.parquet(f"{base}/source")
+    start_rolling_counts(spark, f"{base}/source", f"{base}/store", f"{base}/changes", f"{base}/ckpt").awaitTermination()
+    stored = spark.read.parquet(f"{base}/store")
+    assert stored.count() == 40
+    assert len(stored.inputFiles()) == 5
+
+
 def test_geo_segments_match_batch(spark, arrivals):
     users = fixture.raw_users(spark)
     base = run_two_phases(
